@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from banqueteer.config import OUTCOME_HOLDOUT_FROM
 from banqueteer.operators import quotes
 
-CATEGORICAL = ("hotel_code", "hotel_city", "seating_style", "meal_period", "package")
-NUMERIC = ("days_to_event", "pax", "fnb_base", "hall_base", "discount_pct", "late_hours",
+# Low-cardinality labels are indexed; the hotel enters as its numeric id, since codes grow with the data.
+CATEGORICAL = ("hotel_city", "seating_style", "meal_period", "package")
+NUMERIC = ("hotel_id", "days_to_event", "pax", "fnb_base", "hall_base", "discount_pct", "late_hours",
            "event_month", "event_dow", "request_month", "notes_len", "fnb_per_pax")
 
 
@@ -31,6 +32,7 @@ def features(requests: DataFrame, hotels: DataFrame) -> DataFrame:
     return reqs.select(
         "request_id", "received_at", "outcome",
         *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORICAL],
+        F.col("hotel_id").cast("double").alias("hotel_id"),
         F.datediff("event_date", "request_date").cast("double").alias("days_to_event"),
         F.col("pax").cast("double").alias("pax"),
         F.col("fnb_base").cast("double").alias("fnb_base"),
@@ -54,7 +56,7 @@ def pipeline(seed: int = 7) -> Pipeline:
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                        maxBins=64, seed=seed)
+                        maxBins=128, seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 

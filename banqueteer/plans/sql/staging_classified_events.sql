@@ -1,0 +1,6 @@
+-- uses: classified_staging
+-- Accepted staging rows resolved to hotels and classified, as the upsert would write them.
+SELECT source_file, line_no, batch_id, hotel_id, event_code, event_name, start_date, end_date, timing, priority,
+       priority_raw, fnb_adjust_type, fnb_adjust_value, hall_adjust_type, hall_adjust_value, allow_bot_discount,
+       is_blackout, demand_tier, notes
+FROM classified_staging

@@ -1,0 +1,7 @@
+-- uses: classified_staging
+-- Event keys held by more than one classified row of one batch.
+SELECT batch_id, hotel_id, event_code, count(*)::BIGINT AS row_count
+FROM classified_staging
+WHERE event_code IS NOT NULL
+GROUP BY batch_id, hotel_id, event_code
+HAVING count(*) > 1

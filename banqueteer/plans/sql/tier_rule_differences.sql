@@ -1,0 +1,11 @@
+-- uses: classified_staging
+-- Classified rows whose documented-rule tier (keywords in priority, timing or name) differs from the code's tier.
+WITH r AS (
+  SELECT *, CASE WHEN COALESCE(regexp_matches(lower(priority_raw), 'high|peak|wedding'), false)
+                   OR COALESCE(regexp_matches(lower(timing), 'high|peak|wedding'), false)
+                   OR COALESCE(regexp_matches(lower(event_name), 'high|peak|wedding'), false) THEN 'HIGH'
+                 WHEN priority >= 8 THEN 'HIGH' WHEN priority BETWEEN 5 AND 7 THEN 'NORMAL' ELSE 'LOW' END AS readme_tier
+  FROM classified_staging
+)
+SELECT source_file, line_no, batch_id, hotel_id, event_code, demand_tier AS code_tier, readme_tier
+FROM r WHERE demand_tier <> readme_tier

@@ -1,0 +1,8 @@
+-- uses: clean_staging
+-- Accepted rows that match no hotel: a wrong code never falls back to the name.
+SELECT source_file, line_no, batch_id, hcode AS hotel_code, hname AS hotel_name,
+       CASE WHEN hcode IS NOT NULL THEN 'unknown_code' WHEN hname IS NOT NULL THEN 'unknown_name' ELSE 'no_reference' END AS reason
+FROM clean_staging c
+WHERE (hcode IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hotels h WHERE h.code = c.hcode))
+   OR (hcode IS NULL AND hname IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hotels h WHERE h.name = c.hname))
+   OR (hcode IS NULL AND hname IS NULL)
