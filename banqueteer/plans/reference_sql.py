@@ -44,7 +44,11 @@ def _strip_comments(text: str) -> str:
 
 
 def statement(name: str) -> str:
-    text = _read(os.path.join(_HERE, f"{name}.sql"))
+    return compose(_read(os.path.join(_HERE, f"{name}.sql")))
+
+
+def compose(text: str) -> str:
+    """A statement with the shared CTEs its ``-- uses:`` line names placed in front of it."""
     ctes = _expand(text)
     body = _strip_comments(text)
     if not ctes:
