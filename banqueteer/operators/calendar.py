@@ -41,8 +41,8 @@ def expand_event_days(
     valid = events.filter(start <= end)
     if max_span_days is not None:
         span = F.datediff(end, start) + 1
-        message = F.concat(F.lit(f"event spans more than {max_span_days} days: id "),
-                           F.col("id").cast("string"))
+        message = F.format_string(f"event %s spans more than {max_span_days} days",
+                                  F.col("id").cast("string"))
         valid = valid.filter(F.when(span > max_span_days, F.raise_error(message)).isNull())
     if window is not None:
         lo, hi = F.lit(window[0]), F.lit(window[1])

@@ -1,9 +1,10 @@
-"""Which open booking requests are likely to confirm: a Spark ML pipeline.
+"""Which open booking requests are likely to confirm: a Spark ML logistic regression.
 
-Features come from the request and its hotel only (never the outcome): lead
-time, party size, prices, discount, meal period, package, seating style, the
-hotel and its city, arrival lateness and calendar position. Training is
-distributed gradient-boosted trees over labelled (closed) requests.
+Features come from the request and its hotel only, never from the outcome:
+lead time and party size (log-scaled), the offered discount, whether the event
+falls on a weekend, whether the hotel is the flagship, and flags for missing
+values. Training is distributed L-BFGS over the labelled (closed) requests,
+so it grows with the data without gathering rows anywhere.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,43 +22,34 @@ from pyspark.sql import types as T
 from banqueteer.config import OUTCOME_HOLDOUT_FROM
 from banqueteer.operators import quotes
 
-# Low-cardinality labels are indexed; the hotel enters as its numeric id, since codes grow with the data.
-CATEGORICAL = ("hotel_city", "seating_style", "meal_period", "package")
-NUMERIC = ("hotel_id", "days_to_event", "pax", "fnb_base", "hall_base", "discount_pct", "late_hours",
-           "event_month", "event_dow", "request_month", "notes_len", "fnb_per_pax")
+FLAGSHIP_CODE = "BGL1"
+FEATURES = ("log_days", "days_missing", "days_negative", "discount", "discount_missing",
+            "log_pax", "pax_missing", "weekend", "flagship")
 
 
-def features(requests: DataFrame, hotels: DataFrame) -> DataFrame:
+def features(requests: DataFrame, hotels: DataFrame, flagship: str = FLAGSHIP_CODE) -> DataFrame:
     reqs = quotes.with_hotel(quotes.latest_requests(requests), hotels, "left")
+    days = F.datediff("event_date", "request_date")
     return reqs.select(
         "request_id", "received_at", "outcome",
-        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORICAL],
-        F.col("hotel_id").cast("double").alias("hotel_id"),
-        F.datediff("event_date", "request_date").cast("double").alias("days_to_event"),
-        F.col("pax").cast("double").alias("pax"),
-        F.col("fnb_base").cast("double").alias("fnb_base"),
-        F.col("hall_base").cast("double").alias("hall_base"),
-        F.col("discount_pct").cast("double").alias("discount_pct"),
-        ((F.unix_timestamp("ingested_at") - F.unix_timestamp("received_at")) / 3600.0).alias(
-            "late_hours"),
-        F.month("event_date").cast("double").alias("event_month"),
-        F.dayofweek("event_date").cast("double").alias("event_dow"),
-        F.month("request_date").cast("double").alias("request_month"),
-        F.length("notes").cast("double").alias("notes_len"),
-        F.try_divide(F.col("fnb_base"), F.col("pax")).cast("double").alias("fnb_per_pax"),
-    ).fillna(-1.0, subset=list(NUMERIC)).withColumn(
+        F.log1p(F.greatest(days, F.lit(0)).cast("double")).alias("log_days"),
+        days.isNull().cast("double").alias("days_missing"),
+        (days < 0).cast("double").alias("days_negative"),
+        F.col("discount_pct").cast("double").alias("discount"),
+        F.col("discount_pct").isNull().cast("double").alias("discount_missing"),
+        F.log1p(F.greatest(F.col("pax"), F.lit(0)).cast("double")).alias("log_pax"),
+        F.col("pax").isNull().cast("double").alias("pax_missing"),
+        F.dayofweek("event_date").isin(1, 7).cast("double").alias("weekend"),
+        (F.col("hotel_code") == flagship).cast("double").alias("flagship"),
+    ).fillna(0.0, subset=list(FEATURES)).withColumn(
         "label", F.when(F.col("outcome").isNotNull(),
                         (F.col("outcome") == "confirmed").cast("double")))
 
 
-def pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + list(NUMERIC),
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                        maxBins=128, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+def pipeline() -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, LogisticRegression(featuresCol="features", labelCol="label",
+                                                          maxIter=50)])
 
 
 def fit(labelled: DataFrame) -> PipelineModel:

@@ -21,6 +21,7 @@ from banqueteer.config import (
     PRIORITY_LO,
 )
 from banqueteer.operators import audits, calendar, events, intervals, staging
+from banqueteer.sources.sinks import cut_lineage
 from banqueteer.sources.tables import Tables
 
 
@@ -308,6 +309,7 @@ def demand_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
                        days: int = HORIZON_DAYS) -> DataFrame:
     """Import staging, refresh the calendar, run the eleven audits and count their findings."""
     t = Tables(spark, data_dir)
-    new_events = events.plan_import(t.demand_staging, t.demand_events, t.hotels).events
-    cal = horizon_calendar(t, as_of, days, source=new_events)
+    # Six audits read the new events and five the horizon calendar: materialise each once.
+    new_events = cut_lineage(events.plan_import(t.demand_staging, t.demand_events, t.hotels).events)
+    cal = cut_lineage(horizon_calendar(t, as_of, days, source=new_events))
     return findings_summary(audit_reports(new_events, t.hotels, cal, days))

@@ -60,8 +60,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a plan that later steps read several times, in the shared checkpoint folder.
 
-    The result reads the written files, so reuse does not recompute the plan and
-    a lost executor does not replay the lineage before it.
+    The plan runs once; the result reads the checkpoint files, so reuse does not
+    recompute it and a lost executor does not replay the lineage before it.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
