@@ -48,7 +48,7 @@ def uncatalogued_categories(constructs: DataFrame, catalog: DataFrame, match: st
                            F.col("meal_period").alias("_m"), F.col("category").alias("_c"))
         cond = ((constructs["outlet"] == c["_o"]) & (constructs["meal_period"] == c["_m"])
                 & (constructs["category"] == c["_c"])
-                & c["_code"].like(F.concat(F.lit("%"), constructs["city"], F.lit("%"))))
+                & F.like(c["_code"], F.concat(F.lit("%"), constructs["city"], F.lit("%"))))
         found = constructs.join(c, cond, "left_anti")
     else:
         raise ValueError(f"unknown match rule {match!r}")
