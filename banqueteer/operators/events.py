@@ -68,49 +68,36 @@ def clean_staging(staging: DataFrame) -> DataFrame:
     )
 
 
-def _by_code(cleaned: DataFrame, hotels: DataFrame, how: str) -> DataFrame:
-    keyed = hotels.select(F.col("id").alias("hotel_id"), F.col("code").alias("_code"))
-    rows = cleaned.filter(F.col("hotel_code").isNotNull())
-    return rows.join(keyed, rows["hotel_code"] == keyed["_code"], how)
+def _resolution(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Every accepted row with the hotel it resolves to (NULL when none), in one pipeline.
 
-
-def _by_name(cleaned: DataFrame, hotels: DataFrame, how: str) -> DataFrame:
-    keyed = hotels.select(F.col("id").alias("hotel_id"), F.col("name").alias("_name"))
-    rows = cleaned.filter(F.col("hotel_code").isNull() & F.col("hotel_name").isNotNull())
-    return rows.join(keyed, rows["hotel_name"] == keyed["_name"], how)
+    Two left equi-joins: by code, then by name only where the code is NULL.
+    Each is a hash join on ``hotels``, which Spark broadcasts when its measured
+    size is under the broadcast threshold. A shared name yields one row per
+    hotel, as an inner match would; a wrong code never falls back to the name.
+    """
+    by_code = hotels.select(F.col("id").alias("_code_id"), F.col("code").alias("_code"))
+    by_name = hotels.select(F.col("id").alias("_name_id"), F.col("name").alias("_name"))
+    j = cleaned.join(by_code, cleaned["hotel_code"] == by_code["_code"], "left")
+    j = j.join(by_name, F.col("hotel_code").isNull() & (F.col("hotel_name") == by_name["_name"]), "left")
+    return j.withColumn("hotel_id", F.coalesce("_code_id", "_name_id")).drop(
+        "_code", "_code_id", "_name", "_name_id")
 
 
 def resolve_hotels(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Match on code, or on name only when the code is NULL; two equi-joins, never an OR join.
-
-    Unmatched rows vanish and a shared name yields one row per hotel. ``hotels``
-    is small next to staging, so Spark broadcasts it when its measured size is
-    under the broadcast threshold and falls back to a shuffle join otherwise.
-    """
-    by_code = _by_code(cleaned, hotels, "inner").drop("_code")
-    by_name = _by_name(cleaned, hotels, "inner").drop("_name")
-    return by_code.unionByName(by_name)
+    """Rows matched to a hotel by code, or by name only when the code is NULL; unmatched rows drop."""
+    return _resolution(cleaned, hotels).filter(F.col("hotel_id").isNotNull())
 
 
 def unresolved_hotels(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
     """The accepted rows that hotel resolution drops, with the reason."""
-    unknown_code = (
-        cleaned.filter(F.col("hotel_code").isNotNull())
-        .join(hotels.select(F.col("code").alias("hotel_code")), "hotel_code", "left_anti")
-        .withColumn("reason", F.lit("unknown_code"))
-    )
-    unknown_name = (
-        cleaned.filter(F.col("hotel_code").isNull() & F.col("hotel_name").isNotNull())
-        .join(hotels.select(F.col("name").alias("hotel_name")), "hotel_name", "left_anti")
-        .withColumn("reason", F.lit("unknown_name"))
-    )
-    neither = cleaned.filter(
-        F.col("hotel_code").isNull() & F.col("hotel_name").isNull()
-    ).withColumn("reason", F.lit("no_reference"))
-    cols = (*ROW_KEY, "hotel_code", "hotel_name", "reason")
-    return unknown_code.select(*cols).unionByName(unknown_name.select(*cols)).unionByName(
-        neither.select(*cols)
+    reason = (
+        F.when(F.col("hotel_code").isNotNull(), F.lit("unknown_code"))
+        .when(F.col("hotel_name").isNotNull(), F.lit("unknown_name"))
+        .otherwise(F.lit("no_reference"))
     )
+    return _resolution(cleaned, hotels).filter(F.col("hotel_id").isNull()).select(
+        *ROW_KEY, "hotel_code", "hotel_name", reason.alias("reason"))
 
 
 def _priority(priority_raw: Column) -> Column:
@@ -232,37 +219,32 @@ def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame) -> Imp
         F.min(F.struct(F.col("ord"), F.col("now"))).alias("first"),
     )
 
-    keyed_target = target.filter(F.col("hotel_id").isNotNull() & F.col("event_code").isNotNull())
-    # Rows without a full key can never match; they bypass the join so NULL keys cannot skew it.
-    unkeyed_target = target.filter(F.col("hotel_id").isNull() | F.col("event_code").isNull())
-
-    t = keyed_target.withColumn("_in_target", F.lit(True))
-    merged = cut_lineage(t.join(per_key, list(EVENT_KEY), "full_outer"))
-    matched = F.col("_in_target").isNotNull()
-    batch_hit = F.col("last").isNotNull()
-
-    kept = merged.filter(matched & ~batch_hit).select(*EVENT_COLUMNS)
-    updated = merged.filter(matched & batch_hit).select(
+    # The import's keys are usually few next to the events table. Matching them
+    # with an inner join and an anti join (not a full outer join) lets Spark
+    # broadcast them when their measured size allows, so the events table is
+    # streamed through once per side without being shuffled; larger imports
+    # fall back to a sort-merge join. Rows with a NULL key never match.
+    per_key = cut_lineage(per_key)
+    key_cols = list(EVENT_KEY)
+    kept = target.join(per_key.select(*key_cols), key_cols, "left_anti").select(*EVENT_COLUMNS)
+    updated = target.join(per_key, key_cols).select(
         "id", *EVENT_KEY, *[F.col(f"last.{c}").alias(c) for c in EVENT_PAYLOAD],
         "created_at", F.col("last.now").alias("updated_at"),
     )
-    fresh = merged.filter(~matched).select(
+    matched_keys = updated.select(*key_cols).distinct().withColumn("in_target", F.lit(True))
+    key_kinds = per_key.join(matched_keys, key_cols, "left").select(
         *EVENT_KEY, "last", F.col("first.ord").alias("first_ord"),
         F.col("first.now").alias("first_now"),
+        F.coalesce("in_target", F.lit(False)).alias("in_target"),
     )
-    fresh = _number_new_keys(fresh, target).select(
+    key_kinds = cut_lineage(key_kinds)
+    fresh = _number_new_keys(key_kinds.filter(~F.col("in_target")), target).select(
         "id", *EVENT_KEY, *[F.col(f"last.{c}").alias(c) for c in EVENT_PAYLOAD],
         F.col("first_now").alias("created_at"), F.col("last.now").alias("updated_at"),
     )
-    events = (
-        kept.unionByName(updated.select(*EVENT_COLUMNS))
-        .unionByName(fresh.select(*EVENT_COLUMNS))
-        .unionByName(unkeyed_target.select(*EVENT_COLUMNS))
-    )
-    key_kinds = merged.filter(batch_hit).select(
-        *EVENT_KEY, F.col("first.ord").alias("first_ord"), matched.alias("in_target")
-    )
-    return ImportPlan(classified=classified, status=status, per_key=key_kinds, events=events)
+    events = kept.unionByName(updated.select(*EVENT_COLUMNS)).unionByName(fresh.select(*EVENT_COLUMNS))
+    return ImportPlan(classified=classified, status=status,
+                      per_key=key_kinds.select(*EVENT_KEY, "first_ord", "in_target"), events=events)
 
 
 def _number_new_keys(fresh: DataFrame, target: DataFrame) -> DataFrame:

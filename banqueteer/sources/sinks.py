@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,4 +65,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute it and a lost executor does not replay the lineage before it.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the rows computed for it.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
