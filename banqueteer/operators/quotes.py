@@ -4,7 +4,8 @@ The booking flow for one caller (find a hall, read the day's demand, pick the
 SLA window and hold timer, price the quote) becomes joins over all requests:
 
 - requests deduplicate by request_id with one grouped aggregate (no window), so
-  a heavily repeated id is pre-aggregated map-side;
+  a heavily repeated id is pre-aggregated map-side; every step below takes the
+  deduplicated requests, which the jobs build once;
 - the hotel lookup and the SLA tables are small dimensions, which Spark
   broadcasts when their measured size is under the broadcast threshold;
 - halls join on (hotel_id, seating_style), the calendar on (hotel_id, date),
@@ -60,7 +61,7 @@ def _qualifying(reqs: DataFrame, halls: DataFrame, on_city: bool) -> DataFrame:
 
 
 def matchable_requests(requests: DataFrame, hotels: DataFrame) -> DataFrame:
-    return with_hotel(latest_requests(requests), hotels).filter(
+    return with_hotel(requests, hotels).filter(
         F.col("seating_style").isNotNull() & F.col("pax").isNotNull())
 
 
@@ -93,7 +94,7 @@ def unplaceable_requests(requests: DataFrame, hotels: DataFrame, halls: DataFram
 
 def lookup_demand_tier(requests: DataFrame, hotels: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each request's tier and flags for its hotel and event date; an uncovered day is LOW."""
-    reqs = with_hotel(latest_requests(requests), hotels).filter(F.col("event_date").isNotNull())
+    reqs = with_hotel(requests, hotels).filter(F.col("event_date").isNotNull())
     cal = calendar.select("hotel_id", "event_date", "demand_tier", "is_blackout",
                           "allow_bot_discount", F.lit(True).alias("_hit"))
     j = reqs.select("request_id", "hotel_id", "event_date").join(cal, ["hotel_id", "event_date"],
@@ -114,7 +115,7 @@ def assign_sla_window(requests: DataFrame, windows: DataFrame) -> DataFrame:
     ``windows`` is a short list of day ranges; it is broadcast for the range
     condition, so the requests never shuffle for this step.
     """
-    reqs = latest_requests(requests).select(
+    reqs = requests.select(
         "request_id", F.datediff("event_date", "request_date").cast("int").alias("days_to_event"))
     w = F.broadcast(windows.select("window_code", "min_days", "max_days"))
     cond = (reqs["days_to_event"] >= w["min_days"]) & (reqs["days_to_event"] <= w["max_days"])
@@ -133,7 +134,7 @@ def best_policies(policies: DataFrame) -> DataFrame:
 def attach_sla_policy(tiers: DataFrame, windows: DataFrame, requests: DataFrame, hotels: DataFrame,
                       policies: DataFrame) -> DataFrame:
     """Timers by hotel, tier and window, with the hold's expiry after received_at."""
-    reqs = latest_requests(requests).select("request_id", "received_at")
+    reqs = requests.select("request_id", "received_at")
     codes = hotels.select(F.col("id").alias("hotel_id"), F.col("code").alias("hotel_code"))
     base = tiers.join(windows.select("request_id", "window_code"), "request_id", "left").join(
         codes, "hotel_id").join(reqs, "request_id")
@@ -170,7 +171,7 @@ def _round4(x100: Column, disc_x100: Column) -> Column:
 
 def price_quotes(tiers: DataFrame, paired: DataFrame, requests: DataFrame) -> DataFrame:
     """Food and hall prices adjusted by the day's paired adjustments, discounted where allowed."""
-    reqs = latest_requests(requests).select("request_id", "fnb_base", "hall_base", "discount_pct")
+    reqs = requests.select("request_id", "fnb_base", "hall_base", "discount_pct")
     j = tiers.join(reqs, "request_id").join(paired, ["hotel_id", "event_date"], "left")
     blackout = F.coalesce(F.col("is_blackout"), F.lit(False))
     discount = (F.coalesce(F.col("allow_bot_discount"), F.lit(False)) & ~blackout
@@ -191,7 +192,7 @@ def booking_quotes(requests: DataFrame, hotels: DataFrame, halls: DataFrame, tie
                    windows: DataFrame, policy: DataFrame, prices: DataFrame,
                    matches: DataFrame) -> DataFrame:
     """One row per request with its hall, tier, window, hold expiry, quote and status."""
-    reqs = with_hotel(latest_requests(requests), hotels, "left")
+    reqs = with_hotel(requests, hotels, "left")
     own = matches.filter(~F.col("fallback")).groupBy("request_id").agg(
         F.min(F.struct("capacity", "hall_id")).alias("_h"))
     j = (
@@ -215,7 +216,7 @@ def booking_quotes(requests: DataFrame, hotels: DataFrame, halls: DataFrame, tie
 
 
 def blackout_conflicts(tiers: DataFrame, requests: DataFrame) -> DataFrame:
-    reqs = latest_requests(requests).select("request_id", "pax")
+    reqs = requests.select("request_id", "pax")
     return tiers.filter(F.col("is_blackout") == F.lit(True)).join(reqs, "request_id").groupBy(
         "hotel_id", "event_date").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -224,7 +225,7 @@ def blackout_conflicts(tiers: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def tier_window_mix(tiers: DataFrame, windows: DataFrame, requests: DataFrame) -> DataFrame:
-    reqs = latest_requests(requests).select("request_id", "request_date", "outcome")
+    reqs = requests.select("request_id", "request_date", "outcome")
     return (
         tiers.join(windows.select("request_id", "window_code"), "request_id", "left")
         .join(reqs, "request_id")
@@ -236,7 +237,7 @@ def tier_window_mix(tiers: DataFrame, windows: DataFrame, requests: DataFrame) -
 
 
 def quote_value_by_month(prices: DataFrame, tiers: DataFrame, requests: DataFrame) -> DataFrame:
-    reqs = latest_requests(requests).select("request_id", "outcome")
+    reqs = requests.select("request_id", "outcome")
     rows = prices.filter("bookable").join(tiers.select("request_id", "hotel_id", "event_date"),
                                           "request_id").join(reqs, "request_id")
     return rows.groupBy("hotel_id", F.trunc("event_date", "month").alias("month")).agg(
@@ -311,7 +312,7 @@ def sla_policy_gaps(hotels: DataFrame, windows: DataFrame, policies: DataFrame)
 
 def lead_time_quantiles(requests: DataFrame, hotels: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of lead days per hotel, from a mergeable sketch."""
-    reqs = with_hotel(latest_requests(requests), hotels).withColumn(
+    reqs = with_hotel(requests, hotels).withColumn(
         "days", F.datediff("event_date", "request_date")).filter(F.col("days") >= 0)
     return reqs.groupBy("hotel_id").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banqueteer.config import TIERS
 from banqueteer.operators import calendar, quotes
+from banqueteer.sources.sinks import cut_lineage
 from banqueteer.sources.tables import Tables
 
 
-@dataclass
 class QuoteInputs:
-    requests: DataFrame
-    hotels: DataFrame
-    halls: DataFrame
-    events: DataFrame
-    windows: DataFrame
-    policies: DataFrame
+    """The quoting inputs of one run, each derived table built once.
+
+    Requests are deduplicated once and the per-request demand lookup is
+    materialised once, because most reports read them several times.
+    """
+
+    def __init__(self, requests: DataFrame, hotels: DataFrame, halls: DataFrame,
+                 events: DataFrame, windows: DataFrame, policies: DataFrame):
+        self.raw_requests = requests
+        self.hotels, self.halls, self.events = hotels, halls, events
+        self.windows, self.policies = windows, policies
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
@@ -27,6 +32,10 @@ class QuoteInputs:
         return cls(requests if requests is not None else t.booking_requests, t.hotels, t.halls,
                    t.demand_events, t.sla_windows, t.sla_policies)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        return cut_lineage(quotes.latest_requests(self.raw_requests))
+
     def calendar(self) -> DataFrame:
         return calendar.refresh_calendar(self.events, self.hotels)
 
@@ -34,30 +43,35 @@ class QuoteInputs:
         days = calendar.expand_event_days(calendar.events_of_known_hotels(self.events, self.hotels))
         return calendar.paired_adjustments(days)
 
+    @cached_property
     def tiers(self) -> DataFrame:
-        return quotes.lookup_demand_tier(self.requests, self.hotels, self.calendar())
+        return cut_lineage(quotes.lookup_demand_tier(self.requests, self.hotels, self.calendar()))
 
+    @cached_property
     def window_of(self) -> DataFrame:
         return quotes.assign_sla_window(self.requests, self.windows)
 
+    @cached_property
     def policy(self) -> DataFrame:
-        return quotes.attach_sla_policy(self.tiers(), self.window_of(), self.requests, self.hotels,
+        return quotes.attach_sla_policy(self.tiers, self.window_of, self.requests, self.hotels,
                                         self.policies)
 
+    @cached_property
     def prices(self) -> DataFrame:
-        return quotes.price_quotes(self.tiers(), self.paired(), self.requests)
+        return quotes.price_quotes(self.tiers, self.paired(), self.requests)
 
+    @cached_property
     def matches(self) -> DataFrame:
         return quotes.match_halls(self.requests, self.hotels, self.halls)
 
     def quotes(self) -> DataFrame:
-        return quotes.booking_quotes(self.requests, self.hotels, self.halls, self.tiers(),
-                                     self.window_of(), self.policy(), self.prices(), self.matches())
+        return quotes.booking_quotes(self.requests, self.hotels, self.halls, self.tiers,
+                                     self.window_of, self.policy, self.prices, self.matches)
 
 
 def match_halls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halls that can host each request at its hotel, or else in its city."""
-    return QuoteInputs.of(spark, data_dir).matches()
+    return QuoteInputs.of(spark, data_dir).matches
 
 
 def unplaceable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,22 +82,22 @@ def unplaceable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_demand_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's demand tier and flags for its hotel and event date."""
-    return QuoteInputs.of(spark, data_dir).tiers()
+    return QuoteInputs.of(spark, data_dir).tiers
 
 
 def assign_sla_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's days to event and SLA window."""
-    return QuoteInputs.of(spark, data_dir).window_of()
+    return QuoteInputs.of(spark, data_dir).window_of
 
 
 def attach_sla_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold, extension and approval timers per request, with the hold's expiry."""
-    return QuoteInputs.of(spark, data_dir).policy()
+    return QuoteInputs.of(spark, data_dir).policy
 
 
 def price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food and hall prices adjusted by the day's policy, discounted where allowed."""
-    return QuoteInputs.of(spark, data_dir).prices()
+    return QuoteInputs.of(spark, data_dir).prices
 
 
 def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,19 +108,19 @@ def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def blackout_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel and day: requests for a blacked-out date and their guests."""
     q = QuoteInputs.of(spark, data_dir)
-    return quotes.blackout_conflicts(q.tiers(), q.requests)
+    return quotes.blackout_conflicts(q.tiers, q.requests)
 
 
 def request_tier_window_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and confirmations per hotel, request month, tier and SLA window."""
     q = QuoteInputs.of(spark, data_dir)
-    return quotes.tier_window_mix(q.tiers(), q.window_of(), q.requests)
+    return quotes.tier_window_mix(q.tiers, q.window_of, q.requests)
 
 
 def quote_value_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted value of bookable requests per hotel and event month, and the confirmed part."""
     q = QuoteInputs.of(spark, data_dir)
-    return quotes.quote_value_by_month(q.prices(), q.tiers(), q.requests)
+    return quotes.quote_value_by_month(q.prices, q.tiers, q.requests)
 
 
 def sla_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +137,7 @@ def sla_policy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of lead days per hotel."""
     t = Tables(spark, data_dir)
-    return quotes.lead_time_quantiles(t.booking_requests, t.hotels)
+    return quotes.lead_time_quantiles(quotes.latest_requests(t.booking_requests), t.hotels)
 
 
 def approx_organizers_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
