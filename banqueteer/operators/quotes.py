@@ -332,3 +332,40 @@ def intake_filter(requests: DataFrame, hours: int = INTAKE_LATENESS_HOURS) -> Da
     """Rows that landed at most ``hours`` after they were received."""
     return requests.filter(
         F.col("ingested_at") <= F.timestamp_add("HOUR", F.lit(hours), F.col("received_at")))
+
+
+# Request fields whose change between re-sent copies matters for quoting.
+RESEND_FIELDS = ("hotel_code", "organizer_id", "request_date", "event_date", "seating_style", "pax",
+                 "meal_period", "package", "fnb_base", "hall_base", "discount_pct")
+
+
+def resend_conflicts(requests: DataFrame) -> DataFrame:
+    """Request ids sent more than once whose copies disagree on a quoting field.
+
+    One grouped aggregate per request_id: a field differs when its smallest and
+    largest values differ, or when some copies have it and others do not. The
+    aggregate is partial per partition, so a much-repeated id never gathers its
+    rows in one place.
+    """
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    for c in RESEND_FIELDS:
+        col = F.col(c)
+        aggs += [F.min(col).alias(f"_lo_{c}"), F.max(col).alias(f"_hi_{c}"),
+                 F.count(col).alias(f"_n_{c}")]
+    g = requests.groupBy("request_id").agg(*aggs).filter(F.col("copies") > 1)
+    changed = F.array_compact(F.array(*[
+        F.when((F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+               | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("copies"))), F.lit(c))
+        for c in RESEND_FIELDS]))
+    return g.select("request_id", "copies", changed.alias("fields_changed")).filter(
+        F.size("fields_changed") > 0)
+
+
+def blackout_quote_loss(prices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per hotel and event month: requests priced on blacked-out days, and their quoted value."""
+    rows = prices.filter(~F.col("bookable")).join(
+        tiers.select("request_id", "hotel_id", "event_date"), "request_id")
+    return rows.groupBy("hotel_id", F.trunc("event_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("blocked_requests"),
+        F.sum("total_quote").cast("decimal(28,4)").alias("blocked_value"),
+    )

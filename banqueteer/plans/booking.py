@@ -181,3 +181,14 @@ def hotel_readiness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.withColumn("ready", (F.col("halls") > 0) & (F.col("available_items") > 0)
                           & (F.col("policy_combos") == full))
+
+
+def request_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids sent more than once with different content, and which fields changed."""
+    return quotes.resend_conflicts(Tables(spark, data_dir).booking_requests)
+
+
+def blackout_quote_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and event month: requests that fall on blacked-out days and their quoted value."""
+    q = QuoteInputs.of(spark, data_dir)
+    return quotes.blackout_quote_loss(q.prices, q.tiers)

@@ -81,6 +81,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "request_lead_time_quantiles": booking.request_lead_time_quantiles,
     "approx_organizers_by_hotel_month": booking.approx_organizers_by_hotel_month,
     "hotel_readiness_summary": booking.hotel_readiness_summary,
+    "request_resend_conflicts": booking.request_resend_conflicts,
+    "blackout_quote_loss": booking.blackout_quote_loss,
     "demand_staging_stream": streams.demand_staging_stream,
     "request_stream_quotes": streams.request_stream_quotes,
     "request_stream_tier_counts": streams.request_stream_tier_counts,

@@ -56,3 +56,26 @@ def test_missing_hotel_and_constraints(spark):
     orphans = [(r.missing_value, r.row_count) for r in
                checks.orphan_references(events, "t", "hotel_id", hotels, "id").collect()]
     assert orphans == [("5", 2)]
+
+
+def test_resend_conflicts_name_the_changed_fields(spark):
+    from banqueteer.schemas import BOOKING_REQUESTS
+
+    t0 = dt.datetime(2026, 1, 1, 9, 0)
+    base = dict(request_id=1, received_at=t0, ingested_at=t0, hotel_code="H1", organizer_id=7,
+                request_date=D(2026, 1, 1), event_date=D(2026, 3, 1), seating_style="Theatre", pax=50,
+                meal_period="Evening", package="Gold", fnb_base=None, hall_base=None, discount_pct=None,
+                notes=None, outcome=None)
+    rows = [
+        base,
+        {**base, "ingested_at": t0 + dt.timedelta(hours=1), "pax": 60},
+        {**base, "request_id": 2},
+        {**base, "request_id": 2, "ingested_at": t0 + dt.timedelta(days=2), "notes": "sent again"},
+        {**base, "request_id": 3, "seating_style": None},
+        {**base, "request_id": 3, "ingested_at": t0 + dt.timedelta(days=1)},
+        {**base, "request_id": 4},
+    ]
+    cols = [f.name for f in BOOKING_REQUESTS.fields]
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], BOOKING_REQUESTS)
+    got = {r.request_id: (r.copies, r.fields_changed) for r in quotes.resend_conflicts(df).collect()}
+    assert got == {1: (2, ["pax"]), 3: (2, ["seating_style"])}
