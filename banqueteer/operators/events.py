@@ -204,8 +204,14 @@ class ImportPlan:
     events: DataFrame
 
 
-def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame) -> ImportPlan:
-    """Apply every staging batch, in order, to ``target`` with upsert semantics."""
+def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame,
+                max_id: int | None = None) -> ImportPlan:
+    """Apply every staging batch, in order, to ``target`` with upsert semantics.
+
+    ``max_id`` is the largest id already used, when ``target`` holds only part of
+    the events table (as in the bucketed stream state); by default it is the
+    largest id of ``target``.
+    """
     # Both are read by several branches below; materialise them once.
     classified = cut_lineage(classified_events(staging, hotels))
     status = cut_lineage(batch_status(staging, classified))
@@ -238,7 +244,7 @@ def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame) -> Imp
         F.coalesce("in_target", F.lit(False)).alias("in_target"),
     )
     key_kinds = cut_lineage(key_kinds)
-    fresh = _number_new_keys(key_kinds.filter(~F.col("in_target")), target).select(
+    fresh = _number_new_keys(key_kinds.filter(~F.col("in_target")), target, max_id).select(
         "id", *EVENT_KEY, *[F.col(f"last.{c}").alias(c) for c in EVENT_PAYLOAD],
         F.col("first_now").alias("created_at"), F.col("last.now").alias("updated_at"),
     )
@@ -247,7 +253,7 @@ def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame) -> Imp
                       per_key=key_kinds.select(*EVENT_KEY, "first_ord", "in_target"), events=events)
 
 
-def _number_new_keys(fresh: DataFrame, target: DataFrame) -> DataFrame:
+def _number_new_keys(fresh: DataFrame, target: DataFrame, known_max: int | None = None) -> DataFrame:
     """id = largest id before the batch + the key's rank among that batch's new keys.
 
     The rank runs over (hotel_id, event_code) within a batch. It is built from a
@@ -255,7 +261,10 @@ def _number_new_keys(fresh: DataFrame, target: DataFrame) -> DataFrame:
     small per-batch and per-(batch, hotel) count tables, so no window spans a
     whole batch or the whole table.
     """
-    max_id = F.coalesce(target.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))
+    if known_max is not None:
+        max_id = F.lit(known_max).cast("bigint")
+    else:
+        max_id = F.coalesce(target.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))
     per_hotel = fresh.groupBy("first_ord", "hotel_id").agg(F.count(F.lit(1)).alias("n"))
     earlier_hotels = (
         Window.partitionBy("first_ord").orderBy("hotel_id")

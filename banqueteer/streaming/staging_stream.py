@@ -3,11 +3,17 @@
 Each micro-batch holds whole import batches (an import run lands its files
 together). ``foreachBatch`` applies them with the same declarative upsert as
 the batch job, so N imports in one micro-batch or in N micro-batches give the
-same events table. After the events, the calendar days of the hotels the
-batches touched are rebuilt and the rest of the calendar is kept.
+same events table.
 
-Exactly-once: a micro-batch writes versioned tables under its epoch and then
-commits; a replayed epoch, or an import batch already applied, is skipped.
+State is bucketed by hotel. The events and calendar rows of a hotel live in
+one of a fixed number of hash buckets; a micro-batch reads and rewrites only
+the buckets of the hotels its imports touched, and rebuilds those buckets'
+calendar days from their events alone (a hotel's calendar depends only on its
+own events). The commit records which epoch holds each bucket and the largest
+event id so far, so new ids stay global without scanning untouched buckets.
+
+Exactly-once: a micro-batch writes under its epoch and then commits; a
+replayed epoch, or an import batch already applied, is skipped.
 """
 
 from __future__ import annotations
@@ -18,13 +24,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banqueteer.operators import calendar, events, staging
-from banqueteer.schemas import DEMAND_STAGING
+from banqueteer.schemas import DEMAND_CALENDAR, DEMAND_EVENTS, DEMAND_STAGING
 from banqueteer.sources.sinks import write_table
-from banqueteer.streaming.state import VersionedState, batch_ids, read_latest
+from banqueteer.streaming.state import (
+    VersionedState,
+    batch_ids,
+    bucket_of,
+    read_bucketed,
+    write_bucketed,
+)
+
+BUCKETS = 64
+KEY = "hotel_id"
+
+
+def current_events(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
+                   manifest: dict[int, int] | None = None, buckets: int = BUCKETS) -> DataFrame:
+    manifest = state.manifest()[0] if manifest is None else manifest
+    return read_bucketed(spark, state, "events", DEMAND_EVENTS, initial_events, manifest, KEY, buckets)
+
+
+def current_calendar(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
+                     hotels: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The calendar kept by the stream: rebuilt buckets, and the initial events' days elsewhere."""
+    initial = calendar.refresh_calendar(initial_events, hotels)
+    return read_bucketed(spark, state, "calendar", DEMAND_CALENDAR, initial, state.manifest()[0],
+                         KEY, buckets)
 
 
 def _apply(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
-           hotels: DataFrame, rows: DataFrame, epoch: int) -> None:
+           hotels: DataFrame, rows: DataFrame, epoch: int, buckets: int) -> None:
     if state.is_committed(epoch):
         return
     done = state.applied_batches()
@@ -32,29 +61,39 @@ def _apply(spark: SparkSession, state: VersionedState, initial_events: DataFrame
     if not fresh_ids:
         return
     rows = rows.filter(F.col("batch_id").isin(fresh_ids))
-    current = read_latest(spark, state, "events", initial_events)
-    plan = events.plan_import(rows, current, hotels)
-    new_events = write_table(plan.events, state.path("events", epoch))
-    after = spark.read.parquet(new_events)
-
-    touched = plan.classified.join(plan.status.filter("applied").select("batch_id"), "batch_id")
-    touched = touched.select("hotel_id").distinct()
-    old_cal = read_latest(spark, state, "calendar", calendar.refresh_calendar(initial_events, hotels))
-    kept = old_cal.join(touched, "hotel_id", "left_anti")
-    rebuilt = calendar.refresh_calendar(after.join(touched, "hotel_id", "left_semi"), hotels)
-    write_table(kept.unionByName(rebuilt), state.path("calendar", epoch))
+    manifest, max_id = state.manifest()
+    if max_id is None:
+        max_id = initial_events.agg(F.max("id")).first()[0] or 0
+
+    classified = events.classified_events(rows, hotels)
+    status = events.batch_status(rows, classified)
+    applied = classified.join(status.filter("applied").select("batch_id"), "batch_id")
+    touched = sorted(r.b for r in applied.select(bucket_of(KEY, buckets).alias("b")).distinct().collect())
+
+    if touched:
+        in_touched = bucket_of(KEY, buckets).isin(touched)
+        current = current_events(spark, state, initial_events, manifest, buckets)
+        plan = events.plan_import(rows, current.filter(in_touched), hotels, max_id=max_id)
+        write_bucketed(plan.events, state, "events", epoch, KEY, buckets)
+        written = spark.read.parquet(state.path("events", epoch)).drop("bucket")
+        rebuilt = calendar.refresh_calendar(written, hotels)
+        write_bucketed(rebuilt, state, "calendar", epoch, KEY, buckets)
+        top = written.agg(F.max("id")).first()[0]
+        max_id = max(max_id, top or 0)
+        manifest = {**manifest, **{b: epoch for b in touched}}
 
     write_table(staging.parse_rejects(rows), state.path("quarantine_rejects", epoch), mode="overwrite")
     unresolved = events.unresolved_hotels(events.clean_staging(rows), hotels)
     write_table(unresolved, state.path("quarantine_unresolved", epoch), mode="overwrite")
-    write_table(plan.status.select("batch_id", "applied", "reason"),
-                state.path("batch_status", epoch), mode="overwrite")
-    state.commit(epoch, fresh_ids)
+    write_table(status.select("batch_id", "applied", "reason"), state.path("batch_status", epoch),
+                mode="overwrite")
+    state.commit(epoch, fresh_ids, manifest, max_id)
 
 
 def run_staging_stream(spark: SparkSession, source_dir: str, file_glob: str,
                        initial_events: DataFrame, hotels: DataFrame, state_root: str,
-                       max_files_per_trigger: int | None = None) -> VersionedState:
+                       max_files_per_trigger: int | None = None,
+                       buckets: int = BUCKETS) -> VersionedState:
     """Consume every staging file available now; resume from ``state_root`` after a stop."""
     state = VersionedState(spark, state_root)
     reader = spark.readStream.schema(DEMAND_STAGING).option("pathGlobFilter", file_glob)
@@ -63,7 +102,7 @@ def run_staging_stream(spark: SparkSession, source_dir: str, file_glob: str,
     rows = reader.parquet(source_dir)
     query = (
         rows.writeStream.foreachBatch(
-            lambda df, epoch: _apply(spark, state, initial_events, hotels, df, epoch))
+            lambda df, epoch: _apply(spark, state, initial_events, hotels, df, epoch, buckets))
         .option("checkpointLocation", os.path.join(state_root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -72,5 +111,6 @@ def run_staging_stream(spark: SparkSession, source_dir: str, file_glob: str,
     return state
 
 
-def final_events(spark: SparkSession, state: VersionedState, initial_events: DataFrame) -> DataFrame:
-    return read_latest(spark, state, "events", initial_events)
+def final_events(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
+                 buckets: int = BUCKETS) -> DataFrame:
+    return current_events(spark, state, initial_events, buckets=buckets)

@@ -2,19 +2,36 @@
 
 Each micro-batch writes its output under a folder named for its epoch and then
 records the epoch in a commit table. A replayed epoch finds its commit and
-does nothing, and readers take the newest committed version, so a crash
-between the two writes leaves only an ignored, uncommitted folder behind.
+does nothing, and readers take only committed versions, so a crash between the
+two writes leaves only an ignored, uncommitted folder behind.
+
+Bucketed tables go further: rows are split into hash buckets of a key column,
+an epoch rewrites only the buckets it touched, and each commit records, per
+bucket, the epoch that holds its current rows. Untouched buckets keep pointing
+at older epochs, or at the initial table, so a micro-batch writes in proportion
+to what it changed rather than to the whole table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_ROW = T.StructType([T.StructField("batches", T.ArrayType(T.LongType()))])
+_COMMIT_ROW = T.StructType([
+    T.StructField("batches", T.ArrayType(T.LongType())),
+    T.StructField("buckets", T.MapType(T.IntegerType(), T.LongType())),
+    T.StructField("max_id", T.LongType()),
+])
+# As read back: the epoch comes from the partition folder name.
+_COMMIT_READ = T.StructType(_COMMIT_ROW.fields + [T.StructField("epoch", T.LongType())])
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """The hash bucket of a key column; NULL keys share one bucket."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 class VersionedState:
@@ -28,24 +45,28 @@ class VersionedState:
     def _commits(self) -> DataFrame | None:
         path = os.path.join(self.root, "_commits")
         try:
-            # The epoch comes from the partition folder name.
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(_COMMIT_READ).parquet(path)
         except Exception:
             return None
 
     def committed(self) -> list[tuple[int, list[int]]]:
         """Committed epochs with the import batches each applied; one small row per epoch."""
+        return [(e, b) for e, b, _, _ in self._rows()]
+
+    def _rows(self) -> list[tuple[int, list[int], dict[int, int], int | None]]:
         commits = self._commits()
         if commits is None:
             return []
-        return [(r.epoch, list(r.batches or [])) for r in commits.orderBy("epoch").collect()]
+        return [(r.epoch, list(r.batches or []), dict(r.buckets or {}), r.max_id)
+                for r in commits.orderBy("epoch").collect()]
 
     def latest(self, table: str) -> str | None:
         epochs = [e for e, _ in self.committed()]
         return self.path(table, max(epochs)) if epochs else None
 
-    def commit(self, epoch: int, batches: list[int]) -> None:
-        row = self.spark.createDataFrame([(batches,)], _COMMIT_ROW)
+    def commit(self, epoch: int, batches: list[int], buckets: dict[int, int] | None = None,
+               max_id: int | None = None) -> None:
+        row = self.spark.createDataFrame([(batches, buckets, max_id)], _COMMIT_ROW)
         row.write.mode("overwrite").parquet(os.path.join(self.root, "_commits", f"epoch={epoch}"))
 
     def applied_batches(self) -> set[int]:
@@ -54,20 +75,45 @@ class VersionedState:
     def is_committed(self, epoch: int) -> bool:
         return any(e == epoch for e, _ in self.committed())
 
+    def manifest(self) -> tuple[dict[int, int], int | None]:
+        """The bucket-to-epoch map and largest id of the latest commit."""
+        rows = self._rows()
+        if not rows:
+            return {}, None
+        _, _, buckets, max_id = rows[-1]
+        return buckets, max_id
+
+
+def read_bucketed(spark: SparkSession, state: VersionedState, table: str, schema: T.StructType,
+                  initial: DataFrame, manifest: dict[int, int], key: str, buckets: int) -> DataFrame:
+    """The current rows of a bucketed table: each bucket from the epoch that last wrote it."""
+    written = sorted(manifest)
+    parts = [initial.filter(~bucket_of(key, buckets).isin(written)) if written else initial]
+    by_epoch: dict[int, list[int]] = {}
+    for b, e in manifest.items():
+        by_epoch.setdefault(e, []).append(b)
+    stored = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    for epoch, bs in sorted(by_epoch.items()):
+        part = spark.read.schema(stored).parquet(state.path(table, epoch))
+        parts.append(part.filter(F.col("bucket").isin(bs)).drop("bucket"))
+    out = parts[0].select(*schema.fieldNames())
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_bucketed(df: DataFrame, state: VersionedState, table: str, epoch: int, key: str,
+                   buckets: int) -> None:
+    """Write rows of the touched buckets under the epoch, one folder per bucket."""
+    (df.withColumn("bucket", bucket_of(key, buckets)).write.mode("overwrite")
+     .partitionBy("bucket").parquet(state.path(table, epoch)))
+
 
 def read_latest(spark: SparkSession, state: VersionedState, table: str, initial: DataFrame) -> DataFrame:
     path = state.latest(table)
     return initial if path is None else spark.read.parquet(path)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def batch_ids(df: DataFrame) -> list[int]:
     """The distinct import batch ids of one micro-batch (one small row per batch)."""
     return [r.batch_id for r in df.select("batch_id").distinct().collect()]
-
-
-def lit_in(col: str, values: list[int]):
-    return F.col(col).isin(values) if values else F.lit(False)

@@ -76,3 +76,23 @@ def test_quote_stream_resumes_after_a_stop(spark, sf001):
         st = request_streams.run_quote_stream(spark, src, "*.parquet", t.hotels, t.halls,
                                               t.demand_events, t.sla_windows, t.sla_policies, state)
     _same(request_streams.current_quotes(spark, st), booking.booking_quotes(spark, sf001))
+
+
+def test_staging_stream_keeps_calendar_and_rewrites_only_touched_buckets(spark, sf001):
+    from banqueteer.operators import calendar
+
+    t = Tables(spark, sf001)
+    order = (t.demand_staging.groupBy("batch_id").agg(F.min("loaded_at").alias("first"))
+             .orderBy("first", "batch_id").collect())
+    src = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    _land(t.demand_staging.filter(F.col("batch_id") == order[0].batch_id), src, "wave1")
+    st = staging_stream.run_staging_stream(spark, src, "*.parquet", t.demand_events, t.hotels, state)
+    manifest, _ = st.manifest()
+    assert 0 < len(manifest) < staging_stream.BUCKETS
+    written = {int(d.split("=")[1]) for e in set(manifest.values())
+               for d in os.listdir(st.path("events", e)) if d.startswith("bucket=")}
+    assert written == set(manifest)
+    final = staging_stream.final_events(spark, st, t.demand_events)
+    kept = staging_stream.current_calendar(spark, st, t.demand_events, t.hotels)
+    _same(kept, calendar.refresh_calendar(final, t.hotels))
