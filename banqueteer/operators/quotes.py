@@ -112,14 +112,28 @@ def lookup_demand_tier(requests: DataFrame, hotels: DataFrame, calendar: DataFra
 def assign_sla_window(requests: DataFrame, windows: DataFrame) -> DataFrame:
     """Days from request to event and the SLA window whose bounds hold it.
 
-    ``windows`` is a short list of day ranges; it is broadcast for the range
-    condition, so the requests never shuffle for this step.
+    The range condition becomes an equi-join on the day count: each window is
+    clipped to the lead times that occur among the requests (a scalar subquery
+    gives their bounds) and expanded to one row per day. That side holds at
+    most (windows x span of lead days) rows whatever the number of requests, so
+    Spark broadcasts it when its measured size allows and shuffle-joins on the
+    day count otherwise; there is no nested-loop join and no unchecked hint.
+    A day held by several windows matches each of them.
     """
-    reqs = requests.select(
-        "request_id", F.datediff("event_date", "request_date").cast("int").alias("days_to_event"))
-    w = F.broadcast(windows.select("window_code", "min_days", "max_days"))
-    cond = (reqs["days_to_event"] >= w["min_days"]) & (reqs["days_to_event"] <= w["max_days"])
-    return reqs.join(w, cond, "left").select("request_id", "days_to_event", "window_code")
+    days = F.datediff("event_date", "request_date").cast("int")
+    reqs = requests.select("request_id", days.alias("days_to_event"))
+    span = reqs.select(F.struct(F.min("days_to_event").alias("lo"),
+                                F.max("days_to_event").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
+    # greatest and least skip NULLs, so a window with a missing bound, or a run
+    # with no day counts at all, is dropped before clipping: it holds no day.
+    bounded = windows.filter(F.col("min_days").isNotNull() & F.col("max_days").isNotNull()
+                             & lo.isNotNull())
+    clipped = bounded.select(
+        "window_code", F.greatest("min_days", lo).alias("_lo"), F.least("max_days", hi).alias("_hi"),
+    ).filter(F.col("_lo") <= F.col("_hi"))
+    per_day = clipped.select(F.explode(F.sequence("_lo", "_hi")).alias("days_to_event"), "window_code")
+    return reqs.join(per_day, "days_to_event", "left").select("request_id", "days_to_event", "window_code")
 
 
 def best_policies(policies: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ def test_no_nested_loop_join(spark, sf0001, name):
     assert "NestedLoopJoin" not in _plan(JOBS[name](spark, sf0001)), name
 
 
-def test_sla_window_join_broadcasts_the_small_side(spark, sf0001):
+def test_sla_window_join_is_an_equi_join_on_the_day_count(spark, sf0001):
     plan = _plan(JOBS["assign_sla_window"](spark, sf0001))
-    assert "BroadcastNestedLoopJoin" in plan and "BuildRight" in plan
+    assert "NestedLoopJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
