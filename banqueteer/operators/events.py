@@ -253,13 +253,50 @@ def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame,
                       per_key=key_kinds.select(*EVENT_KEY, "first_ord", "in_target"), events=events)
 
 
+# monotonically_increasing_id puts the partition index above bit 33 and the
+# row's position inside the partition below it.
+_POSITION_BITS = 33
+
+
+def rank_in_groups(df: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add ``_rank``, each row's 1-based position in its group by ``order``.
+
+    Equal to ``row_number()`` over ``partitionBy(group).orderBy(order)``, but a
+    group is never sorted by one task. Rows are range-partitioned on
+    (group, order), so Spark's sampled bounds split a large group across
+    partitions; a row's position inside its sorted partition, plus the group's
+    row counts in earlier partitions (a table of at most one row per partition
+    and group), gives its rank. ``order`` must be unique within a group.
+    """
+    keys = [*group, order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Materialised so that both reads below see the same placement of rows.
+    placed = cut_lineage(
+        df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    ).withColumns({
+        "_part": F.shiftright("_mid", _POSITION_BITS),
+        "_pos": F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1),
+    })
+    pieces = placed.groupBy("_part", *group).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        placed.join(pieces.select("_part", *group, "_first", "_before"), ["_part", *group])
+        .withColumn("_rank", F.col("_pos") - F.col("_first") + F.col("_before") + 1)
+        .drop("_mid", "_part", "_pos", "_first", "_before")
+    )
+
+
 def _number_new_keys(fresh: DataFrame, target: DataFrame, known_max: int | None = None) -> DataFrame:
     """id = largest id before the batch + the key's rank among that batch's new keys.
 
-    The rank runs over (hotel_id, event_code) within a batch. It is built from a
-    row number inside each (batch, hotel) partition plus running counts over the
-    small per-batch and per-(batch, hotel) count tables, so no window spans a
-    whole batch or the whole table.
+    The rank runs over (hotel_id, event_code) within a batch. It is built from
+    each key's rank inside its (batch, hotel) group, which ``rank_in_groups``
+    spreads over many tasks, plus running counts over the small per-batch and
+    per-(batch, hotel) count tables, so no sort spans a whole batch, a hot
+    hotel or the whole table.
     """
     if known_max is not None:
         max_id = F.lit(known_max).cast("bigint")
@@ -282,9 +319,8 @@ def _number_new_keys(fresh: DataFrame, target: DataFrame, known_max: int | None
     offsets = per_hotel.join(per_batch, "first_ord").select(
         "first_ord", "hotel_id", (F.col("batch_offset") + F.col("hotel_offset")).alias("offset")
     )
-    rank = F.row_number().over(Window.partitionBy("first_ord", "hotel_id").orderBy("event_code"))
     return (
-        fresh.withColumn("_rank", rank)
+        rank_in_groups(fresh, ["first_ord", "hotel_id"], "event_code")
         .join(offsets, ["first_ord", "hotel_id"])
         .withColumn("id", (max_id + F.col("offset") + F.col("_rank")).cast("bigint"))
     )
