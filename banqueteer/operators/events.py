@@ -269,10 +269,11 @@ def rank_in_groups(df: DataFrame, group: list[str], order: str) -> DataFrame:
     and group), gives its rank. ``order`` must be unique within a group.
     """
     keys = [*group, order]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No partition count is fixed, so adaptive execution can merge small
+    # neighbouring ranges; positions are taken after that, in the final layout.
     # Materialised so that both reads below see the same placement of rows.
     placed = cut_lineage(
-        df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
     ).withColumns({
         "_part": F.shiftright("_mid", _POSITION_BITS),

@@ -5,6 +5,7 @@ All rows are made up for the test.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,13 +21,22 @@ def _skewed(spark):
     return hot.unionByName(rest)
 
 
-def test_rank_equals_row_number(spark):
-    df = _skewed(spark)
-    want = df.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("batch", "hotel").orderBy("code")))
-    got = rank_in_groups(df, ["batch", "hotel"], "code")
-    assert got.count() == df.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_rank_equals_row_number(spark, coalesce):
+    # With coalescing off, the range shuffle keeps all its partitions, so the
+    # hot group is split and ranks must carry over between partitions.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        df = _skewed(spark)
+        want = df.withColumn("_rank", F.row_number().over(
+            Window.partitionBy("batch", "hotel").orderBy("code")))
+        got = rank_in_groups(df, ["batch", "hotel"], "code")
+        assert got.count() == df.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_hot_group_spreads_over_partitions(spark):
