@@ -205,16 +205,20 @@ class ImportPlan:
 
 
 def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame,
-                max_id: int | None = None) -> ImportPlan:
+                max_id: int | None = None, classified: DataFrame | None = None,
+                status: DataFrame | None = None) -> ImportPlan:
     """Apply every staging batch, in order, to ``target`` with upsert semantics.
 
     ``max_id`` is the largest id already used, when ``target`` holds only part of
     the events table (as in the bucketed stream state); by default it is the
-    largest id of ``target``.
+    largest id of ``target``. A caller that has already materialised the
+    classified rows and batch status of ``staging`` passes them in.
     """
     # Both are read by several branches below; materialise them once.
-    classified = cut_lineage(classified_events(staging, hotels))
-    status = cut_lineage(batch_status(staging, classified))
+    if classified is None:
+        classified = cut_lineage(classified_events(staging, hotels))
+    if status is None:
+        status = cut_lineage(batch_status(staging, classified))
     applied_batches = status.filter("applied").select("batch_id", "ord", "now")
     applied = classified.join(applied_batches, "batch_id")
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from banqueteer.operators import calendar, events, staging
 from banqueteer.schemas import DEMAND_CALENDAR, DEMAND_EVENTS, DEMAND_STAGING
-from banqueteer.sources.sinks import write_table
+from banqueteer.sources.sinks import cut_lineage, write_table
 from banqueteer.streaming.state import (
     VersionedState,
     batch_ids,
@@ -65,15 +65,17 @@ def _apply(spark: SparkSession, state: VersionedState, initial_events: DataFrame
     if max_id is None:
         max_id = initial_events.agg(F.max("id")).first()[0] or 0
 
-    classified = events.classified_events(rows, hotels)
-    status = events.batch_status(rows, classified)
+    # Read for the touched buckets, the import and the status table: materialise once.
+    classified = cut_lineage(events.classified_events(rows, hotels))
+    status = cut_lineage(events.batch_status(rows, classified))
     applied = classified.join(status.filter("applied").select("batch_id"), "batch_id")
     touched = sorted(r.b for r in applied.select(bucket_of(KEY, buckets).alias("b")).distinct().collect())
 
     if touched:
         in_touched = bucket_of(KEY, buckets).isin(touched)
         current = current_events(spark, state, initial_events, manifest, buckets)
-        plan = events.plan_import(rows, current.filter(in_touched), hotels, max_id=max_id)
+        plan = events.plan_import(rows, current.filter(in_touched), hotels, max_id=max_id,
+                                  classified=classified, status=status)
         write_bucketed(plan.events, state, "events", epoch, KEY, buckets)
         written = spark.read.parquet(state.path("events", epoch)).drop("bucket")
         rebuilt = calendar.refresh_calendar(written, hotels)

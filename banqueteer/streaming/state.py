@@ -104,9 +104,14 @@ def read_bucketed(spark: SparkSession, state: VersionedState, table: str, schema
 
 def write_bucketed(df: DataFrame, state: VersionedState, table: str, epoch: int, key: str,
                    buckets: int) -> None:
-    """Write rows of the touched buckets under the epoch, one folder per bucket."""
-    (df.withColumn("bucket", bucket_of(key, buckets)).write.mode("overwrite")
-     .partitionBy("bucket").parquet(state.path(table, epoch)))
+    """Write rows of the touched buckets under the epoch, one folder per bucket.
+
+    The rebalance hint lets adaptive execution pack small buckets into one
+    task each and split a hot bucket over several, instead of every input task
+    writing a small file into every bucket it holds.
+    """
+    (df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket").write
+     .mode("overwrite").partitionBy("bucket").parquet(state.path(table, epoch)))
 
 
 def read_latest(spark: SparkSession, state: VersionedState, table: str, initial: DataFrame) -> DataFrame:
