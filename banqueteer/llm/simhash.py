@@ -106,8 +106,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         docs.select(F.col(id_col).cast("long").alias("doc_id"), simhash(F.col(text_col)).alias("print")), "prints"
     )
     firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "first-prints")
-    # Grows by one bit as the prints double, beyond 16 million: a group's variants stay in memory.
-    prefix_bits = max(12, ceil(log2(firsts.count() + 1)) - 12)
+    # So many groups that the variants of one, about four million at most, stay in memory.
+    prefix_bits = max(8, ceil(log2(firsts.count() + 1)) - 11)
     prefixes = F.transform(
         F.array(*(F.lit(m) for m in flips(prefix_bits, half))),
         lambda m: F.shiftrightunsigned("print", BITS - prefix_bits).bitwiseXOR(m),

@@ -11,7 +11,7 @@ repeated anchors travel, and they are suffix-sorted where equal anchors meet.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -315,10 +315,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int, together: int = _TOGETHER) -
     return spans.groupBy("id0", "key").agg(F.collect_list(F.struct("lo", "hi")).alias("starts"))
 
 
-def cut_spans(data: bytes, starts: list[dict] | None, length: int) -> tuple[bytes, int]:
+def cut_spans(data: bytes, starts: Iterable[dict] | None, length: int) -> tuple[bytes, int]:
     """What is left of ``data`` without the windows that start at ``starts``, and how many runs were removed."""
     kept, at, spans = [], 0, 0
-    for lo, hi in sorted((s["lo"], s["hi"]) for s in starts or ()):
+    for lo, hi in sorted((s["lo"], s["hi"]) for s in (() if starts is None else starts)):
         if lo > at or not spans:
             kept.append(data[at:lo])
             spans += 1
