@@ -9,6 +9,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from banqueteer.llm.shared import text_batches
+
 #: Texts are compressed in chunks of this size, so that the dictionary counts more than the text's own repetition.
 CHUNK = 512
 
@@ -34,7 +36,7 @@ def training_sample(rows: DataFrame, label: str, text: str, per_label: int, exce
     so the sample is the same on every run. At most twice ``per_label`` excerpts
     of ``excerpt`` characters a label reach the driver.
     """
-    rows = rows.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    rows = text_batches(rows).where(F.col(label).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.count("*")).collect()}
     if not counts:
         return {}

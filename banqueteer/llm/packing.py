@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from banqueteer.llm.shared import stored
+from banqueteer.llm.shared import stored, text_batches
 from banqueteer.llm.tokens import encoder, tokenizer_json
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -153,7 +153,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
     cut = _cutting(tokenizer_json(tokenizer), size, end_id)
-    pieces = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, schema), "pieces")
+    pieces = stored(text_batches(docs).select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, schema), "pieces")
     tally = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in tally.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands whole texts to Python a thousand at a time.
+
+    Spark's default of 10,000 rows takes tens of megabytes several times over
+    where rows are documents. Any other setting of the session stays.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == "10000":
+        conf.set(name, "1000")
+    return df
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0..n-1 linked by the pairs (a, b), the smallest node each one reaches."""
     root = np.arange(n)

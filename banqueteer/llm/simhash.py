@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banqueteer.llm.shared import connected_components, local_roots, stored
+from banqueteer.llm.shared import connected_components, local_roots, stored, text_batches
 
 BITS = 64
 SEED = 42
@@ -59,7 +59,7 @@ def _colliding(prefix_bits: int, half: int):
         for k in range(half + 1):
             own = np.flatnonzero(spent == k)
             variants.append((low[own, None] ^ masks[half - k][None, :]).ravel())
-            owners.append(np.repeat(own, len(masks[half - k])))
+            owners.append(np.repeat(own.astype(np.int32), len(masks[half - k])))
         variant, owner = np.concatenate(variants), np.concatenate(owners)
         order = np.argsort(variant)
         variant, owner = variant[order], owner[order]
@@ -103,11 +103,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     half = max_bits // 2
     simhash = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, width) for t in texts], dtype="int64"), "long")
     prints = stored(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), simhash(F.col(text_col)).alias("print")), "prints"
+        text_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), simhash(F.col(text_col)).alias("print")), "prints"
     )
     firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "first-prints")
-    # So many groups that the variants of one, about four million at most, stay in memory.
-    prefix_bits = max(8, ceil(log2(firsts.count() + 1)) - 11)
+    # So many groups that the variants of one, about a million, stay in memory.
+    prefix_bits = max(10, ceil(log2(firsts.count() + 1)) - 9)
     prefixes = F.transform(
         F.array(*(F.lit(m) for m in flips(prefix_bits, half))),
         lambda m: F.shiftrightunsigned("print", BITS - prefix_bits).bitwiseXOR(m),

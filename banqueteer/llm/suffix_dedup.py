@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banqueteer.llm.shared import stored
+from banqueteer.llm.shared import stored, text_batches
 
 #: Bytes of text looked at together, and surroundings of one anchor that one task sorts together.
 _CHUNK = 1 << 20
@@ -331,7 +331,7 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, tog
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    rows = text_batches(docs).select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     rows = rows.withColumns({"id0": F.coalesce("doc_id", F.lit(0)), "key": F.xxhash64("doc_id", "text")})
     long_enough = rows.where(F.octet_length("text") >= min_bytes).select("id0", "key", "text")
     return rows.join(repeated_spans(long_enough, min_bytes, together), ["id0", "key"], "left")

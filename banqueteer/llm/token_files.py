@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from banqueteer.llm.shared import stored
+from banqueteer.llm.shared import stored, text_batches
 from banqueteer.llm.tokens import encoder, tokenizer_json
 from banqueteer.sources.sinks import new_location
 
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInArrow(_writing(tokenizer_json(tokenizer), folder, length, end_id), FILES), "token-files")
 

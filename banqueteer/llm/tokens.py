@@ -19,7 +19,7 @@ _PIECE = re.compile(
 #: A space inside a run of white space: there the text can't be cut at each space.
 _SPACE_RUN = re.compile(rf"[{_SPACE}] (?![^{_SPACE}])")
 #: Words remembered at most; each takes about 200 bytes.
-_CACHED = 1_000_000
+_CACHED = 300_000
 
 
 def _byte_symbols() -> dict[int, int]:

@@ -12,7 +12,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CACHED = 600_000
+from banqueteer.llm.shared import text_batches
+
+_CACHED = 300_000
 #: What an unknown character scores below the worst piece, as in the tokenizers library.
 _UNKNOWN_PENALTY = 10.0
 
@@ -94,4 +96,4 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], id_
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     counts = F.pandas_udf(lambda texts: pd.Series(map(_counter(shared.value).count, texts), dtype="int64"), "long")
-    return docs.select(F.col(id_col).alias("doc_id"), counts(text_col).alias("n_tokens"))
+    return text_batches(docs).select(F.col(id_col).alias("doc_id"), counts(text_col).alias("n_tokens"))
