@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from banqueteer.config import FALSE_WORDS, INT_MAX, TRUE_WORDS
 
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PATTERN = r"^-?[0-9]+$"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +44,8 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 4) -> Colum
 
 
 def valid_decimal_text(c: Column | str) -> Column:
-    t = blank_to_null(c)
-    return t.isNull() | t.rlike(_DECIMAL_PATTERN)
+    """True when the field is blank or a number that its column can hold."""
+    return blank_to_null(c).isNull() | parse_decimal(c).isNotNull()
 
 
 def parse_bool(c: Column | str) -> Column:

@@ -203,10 +203,12 @@ def _demands(slot: DataFrame) -> DataFrame:
 
 def compose_options(catalog: DataFrame, constructs: DataFrame, items: DataFrame,
                     dishes: DataFrame, options: int = len(MENU_OPTIONS)) -> DataFrame:
-    """Options A, B, C...: option k takes positions (k*q + j) mod n, j < min(q, n)."""
+    """Up to 26 options A, B, C...: option k takes positions (k*q + j) mod n, j < min(q, n)."""
     positions = _positions(pools(items, dishes))
     demand = _demands(slots(catalog, constructs)).join(_sizes(positions), [*POOL_KEY, "diet"])
-    labels = F.array(*[F.lit(x) for x in MENU_OPTIONS[:options]])
+    if not 1 <= options <= 26:
+        raise ValueError("options must lie between 1 and 26")
+    labels = F.array(*[F.lit(chr(ord("A") + i)) for i in range(options)])
     picks = (
         demand.select("*", F.posexplode(labels).alias("k", "option"))
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.least("q", "n") - 1)))

@@ -159,22 +159,23 @@ def attach_sla_policy(tiers: DataFrame, windows: DataFrame, requests: DataFrame,
                     "approval_hours", expires.alias("hold_expires_at"))
 
 
-# Working precision of the price arithmetic: every product stays exact within 38 digits,
-# so the single rounding to 4 decimals is the only rounding.
-_BASE = "decimal(15,4)"
-_ADJ = "decimal(12,4)"
-_DISC = "decimal(7,4)"
+# Amounts keep the full width of their columns. Any quote that fits its column passes through
+# the product below without rounding; one that can't fit raises an error instead of turning NULL.
+_AMOUNT = "decimal(18,4)"
+_PRODUCT = "decimal(26,8)"
+_DISC = "decimal(11,4)"
 
 
 def _adjusted_x100(base: Column, adj_type: Column, adj_value: Column) -> Column:
     """100 x the adjusted amount, exact."""
-    b = base.try_cast(_BASE)
-    v = adj_value.try_cast(_ADJ)
-    return (
+    b = base.cast(_AMOUNT)
+    v = adj_value.cast(_AMOUNT)
+    adjusted = (
         F.when((adj_type == "PCT") & v.isNotNull(), b * (F.lit(100) + v))
         .when((adj_type == "ABS") & v.isNotNull(), (b + v) * F.lit(100))
         .otherwise(b * F.lit(100))
     )
+    return adjusted.cast(_PRODUCT)
 
 
 def _round4(x100: Column, disc_x100: Column) -> Column:
@@ -190,7 +191,7 @@ def price_quotes(tiers: DataFrame, paired: DataFrame, requests: DataFrame) -> Da
     blackout = F.coalesce(F.col("is_blackout"), F.lit(False))
     discount = (F.coalesce(F.col("allow_bot_discount"), F.lit(False)) & ~blackout
                 & F.col("discount_pct").isNotNull())
-    disc = F.when(discount, F.lit(100) - F.col("discount_pct").try_cast(_DISC)).otherwise(
+    disc = F.when(discount, (F.lit(100) - F.col("discount_pct")).cast(_DISC)).otherwise(
         F.lit(100).cast(_DISC))
     fnb = _round4(_adjusted_x100(F.col("fnb_base"), F.col("fnb_adjust_type"),
                                  F.col("fnb_adjust_value")), disc)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,10 @@ class VersionedState:
         path = os.path.join(self.root, "_commits")
         try:
             return self.spark.read.schema(_COMMIT_READ).parquet(path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing committed yet
 
     def committed(self) -> list[tuple[int, list[int]]]:
         """Committed epochs with the import batches each applied; one small row per epoch."""

@@ -6,6 +6,8 @@ independent check of the single-pass Spark import.
 
 from __future__ import annotations
 
+import re
+
 from banqueteer.plans.reference_sql import compose
 
 PAYLOAD = ("event_name", "start_date", "end_date", "timing", "priority", "priority_raw",
@@ -13,10 +15,53 @@ PAYLOAD = ("event_name", "start_date", "end_date", "timing", "priority", "priori
            "allow_bot_discount", "is_blackout", "demand_tier", "notes")
 
 
+TYPES = {"PCT": "PCT", "PERCENT": "PCT", "PERCENTAGE": "PCT", "%": "PCT",
+         "ABS": "ABS", "FLAT": "ABS", "FIXED": "ABS", "AMOUNT": "ABS"}
+CLASSIFIED = ("source_file", "line_no", "batch_id", "hotel_id", "event_code", *PAYLOAD)
+
+
+def _tier(blackout: bool, priority_text: str | None, priority: int | None) -> str:
+    loud = any(word in (priority_text or "").lower() for word in ("high", "peak", "wedding"))
+    if blackout or loud or (priority or 0) >= 8:
+        return "HIGH"
+    return "NORMAL" if (priority or 0) >= 5 else "LOW"
+
+
+def classify(con) -> list[tuple]:
+    """Accepted staging lines with their hotel, keys, priority and tier, one by one; the last field marks an overflow."""
+    by_code, by_name = {}, {}
+    for hotel_id, code, name in con.execute("SELECT id, code, name FROM hotels").fetchall():
+        by_code.setdefault(code, []).append(hotel_id)
+        by_name.setdefault(name, []).append(hotel_id)
+    cursor = con.execute(compose("-- uses: accepted_staging\nSELECT * FROM accepted_staging"))
+    names, out = [d[0] for d in cursor.description], []
+    for line in cursor.fetchall():
+        row = dict(zip(names, line, strict=True))
+        text = {c: (row[c] or "").strip(" ") or None
+                for c in ("hotel_code", "hotel_name", "event_name", "event_code", "timing", "priority")}
+        hotels = by_code.get(text["hotel_code"], []) if text["hotel_code"] else by_name.get(text["hotel_name"], [])
+        code = text["event_code"]
+        if code is None and text["event_name"]:
+            code = re.sub("[^a-z0-9]+", "-", text["event_name"].lower())
+        digits = "".join(c for c in text["priority"] or "" if c in "0123456789")
+        overflow = bool(digits) and int(digits) > 2147483647
+        priority = int(digits) if digits and not overflow else None
+        kinds = [TYPES.get((row[c] or "").strip(" ").upper()) for c in ("fnb_adjust_type", "hall_adjust_type")]
+        blackout = bool(row["is_blackout"])
+        out += [(row["source_file"], row["line_no"], row["batch_id"], hotel, code, text["event_name"], row["start_date"],
+                 row["end_date"], text["timing"], priority, text["priority"], kinds[0], row["fnb_adjust_value"], kinds[1],
+                 row["hall_adjust_value"], bool(row["allow_bot_discount"]), blackout,
+                 _tier(blackout, text["priority"], priority), row["notes"], overflow) for hotel in hotels]
+    return out
+
+
 def replay(con) -> dict[int, dict]:
     """Apply every batch to a copy of demand_events named ``ev``; return per-batch outcomes."""
-    con.execute(compose("-- uses: classified_staging\nSELECT * FROM classified_staging").join(
-        ["CREATE TEMP TABLE cls AS ", ""]))
+    kinds = ("VARCHAR, INTEGER, BIGINT, BIGINT, VARCHAR, VARCHAR, DATE, DATE, VARCHAR, INTEGER, VARCHAR, VARCHAR, "
+             "DECIMAL(18,4), VARCHAR, DECIMAL(18,4), BOOLEAN, BOOLEAN, VARCHAR, VARCHAR, BOOLEAN").split(", ")
+    columns = ", ".join(f"{c} {k}" for c, k in zip((*CLASSIFIED, "priority_overflow"), kinds, strict=True))
+    con.execute(f"CREATE TEMP TABLE cls ({columns})")
+    con.executemany(f"INSERT INTO cls VALUES ({', '.join('?' * len(kinds))})", classify(con))
     con.execute("CREATE TEMP TABLE ev AS SELECT * FROM demand_events")
     batches = con.execute(
         "SELECT batch_id, min(loaded_at) AS first, max(loaded_at) AS now FROM demand_staging "

@@ -10,10 +10,17 @@ from banqueteer.operators import events
 from banqueteer.plans import demand
 from banqueteer.sources.tables import Tables
 from tests.conftest import duck_views
-from tests.import_replay import replay
+from tests.import_replay import CLASSIFIED, classify, replay
 from tests.rows import assert_same_rows, duck_table
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_lines_are_classified_one_by_one(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    want = [row[:-1] for row in classify(duck_views(data_dir))]
+    assert_same_rows(demand.staging_classified_events(spark, data_dir), (list(CLASSIFIED), want), "staging_classified_events")
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_import_equals_sequential_replay(spark, data_root, dataset):
     data_dir = os.path.join(data_root, dataset)
