@@ -89,6 +89,25 @@ def refresh_calendar(
     return rollup_calendar(days)
 
 
+def touched_months(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    """The hotel-months that an import's new and changed events cover, before or after it."""
+    ids = changes.filter(F.col("change") != "unchanged").select("id")
+    span = ("id", "hotel_id", "start_date", "end_date")
+    ranges = before.select(*span).unionByName(after.select(*span)).join(ids, "id", "left_semi")
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))
+    return ranges.filter(F.col("start_date") <= F.col("end_date")).select(
+        "hotel_id", F.explode(months).alias("month")).distinct()
+
+
+def refresh_months(events: DataFrame, hotels: DataFrame, months: DataFrame) -> DataFrame:
+    """The calendar of some hotel-months only; other days are left out before the merge."""
+    days = expand_event_days(events_of_known_hotels(events, hotels))
+    wanted = days.withColumn("month", F.trunc("event_date", "month")).join(months, ["hotel_id", "month"], "left_semi")
+    fresh = rollup_calendar(wanted)
+    return fresh.select("hotel_id", F.trunc("event_date", "month").alias("month"),
+                        *[c for c in CALENDAR_COLUMNS if c != "hotel_id"])
+
+
 def paired_adjustments(days: DataFrame) -> DataFrame:
     """Per hotel day, each adjustment taken whole from one event.
 

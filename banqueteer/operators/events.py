@@ -37,6 +37,8 @@ from banqueteer.schemas import EVENT_COLUMNS, EVENT_PAYLOAD
 from banqueteer.sources.sinks import cut_lineage
 
 EVENT_KEY = ("hotel_id", "event_code")
+# What makes one row of a batch later than another.
+LOAD_ORDER = ("loaded_at", "source_file", "line_no")
 
 CLASSIFIED_COLUMNS = (
     "source_file", "line_no", "batch_id", "hotel_id", "event_code", "event_name",
@@ -50,6 +52,7 @@ def clean_staging(staging: DataFrame) -> DataFrame:
     """Accepted rows, typed, with text fields trimmed (blank to NULL) and flags defaulted."""
     return typed_staging(staging).select(
         *ROW_KEY,
+        "loaded_at",
         blank_to_null("hotel_code").alias("hotel_code"),
         blank_to_null("hotel_name").alias("hotel_name"),
         blank_to_null("event_name").alias("event_name"),
@@ -124,7 +127,7 @@ def classify(resolved: DataFrame) -> DataFrame:
 def classified_events(staging: DataFrame, hotels: DataFrame) -> DataFrame:
     """Accepted staging rows, resolved and classified, with the fields the upsert needs."""
     return classify(resolve_hotels(clean_staging(staging), hotels)).select(
-        *CLASSIFIED_COLUMNS, "priority_overflow"
+        *CLASSIFIED_COLUMNS, "priority_overflow", "loaded_at"
     )
 
 
@@ -163,8 +166,13 @@ def batch_clock(staging: DataFrame) -> DataFrame:
     return per_batch.withColumn("ord", F.row_number().over(order))
 
 
-def batch_status(staging: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per batch: classified rows, whether it is applied, and the first failing test."""
+def batch_status(staging: DataFrame, classified: DataFrame, on_duplicate: str = "reject") -> DataFrame:
+    """Per batch: classified rows, whether it is applied, and the first failing test.
+
+    A key repeated in a batch is a fault unless ``on_duplicate`` is ``"last"``.
+    """
+    if on_duplicate not in ("reject", "last"):
+        raise ValueError(f"on_duplicate must be 'reject' or 'last', not {on_duplicate!r}")
     faults = classified.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_classified"),
         F.bool_or(
@@ -177,7 +185,7 @@ def batch_status(staging: DataFrame, classified: DataFrame) -> DataFrame:
         "duplicate_key", F.lit(True)
     )
     reason = (
-        F.when(F.col("duplicate_key"), F.lit("duplicate_key"))
+        F.when(F.col("duplicate_key") & F.lit(on_duplicate == "reject"), F.lit("duplicate_key"))
         .when(F.col("null_required"), F.lit("null_required"))
         .when(F.col("priority_overflow"), F.lit("priority_overflow"))
     )
@@ -186,7 +194,7 @@ def batch_status(staging: DataFrame, classified: DataFrame) -> DataFrame:
         .join(faults, "batch_id", "left")
         .join(dups, "batch_id", "left")
         .select(
-            "batch_id", "ord", "now", "rows_read",
+            "batch_id", "ord", "first_loaded_at", "now", "rows_read",
             F.coalesce("rows_classified", F.lit(0)).alias("rows_classified"),
             reason.alias("reason"),
         )
@@ -206,26 +214,29 @@ class ImportPlan:
 
 def plan_import(staging: DataFrame, target: DataFrame, hotels: DataFrame,
                 max_id: int | None = None, classified: DataFrame | None = None,
-                status: DataFrame | None = None) -> ImportPlan:
+                status: DataFrame | None = None, on_duplicate: str = "reject") -> ImportPlan:
     """Apply every staging batch, in order, to ``target`` with upsert semantics.
 
     ``max_id`` is the largest id already used, when ``target`` holds only part of
     the events table (as in the bucketed stream state); by default it is the
     largest id of ``target``. A caller that has already materialised the
     classified rows and batch status of ``staging`` passes them in.
+
+    With ``on_duplicate="last"`` a key repeated inside a batch doesn't reject it:
+    the row loaded last counts (then the greatest file name and line number).
     """
     # Both are read by several branches below; materialise them once.
     if classified is None:
         classified = cut_lineage(classified_events(staging, hotels))
     if status is None:
-        status = cut_lineage(batch_status(staging, classified))
+        status = cut_lineage(batch_status(staging, classified, on_duplicate))
     applied_batches = status.filter("applied").select("batch_id", "ord", "now")
     applied = classified.join(applied_batches, "batch_id")
 
     payload = [F.col(c) for c in EVENT_PAYLOAD]
     per_key = applied.groupBy(*EVENT_KEY).agg(
-        # ``ord`` is unique per key among applied batches, so the struct maximum is the last batch.
-        F.max(F.struct(F.col("ord"), F.col("now"), *payload)).alias("last"),
+        # The struct maximum is the last row of the last batch that carries the key.
+        F.max(F.struct("ord", *LOAD_ORDER, "now", *payload)).alias("last"),
         F.min(F.struct(F.col("ord"), F.col("now"))).alias("first"),
     )
 
@@ -387,3 +398,33 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise(F.lit("unchanged"))
     )
     return joined.select("id", *EVENT_KEY, change.alias("change"))
+
+
+def superseded_rows(plan: ImportPlan) -> DataFrame:
+    """Rows of applied batches that a later row of the same batch and key replaced."""
+    key = ["batch_id", *EVENT_KEY]
+    rows = plan.classified.join(plan.status.filter("applied").select("batch_id"), "batch_id", "left_semi")
+    last = rows.groupBy(*key).agg(F.max(F.struct(*LOAD_ORDER)).alias("_last"))
+    return rows.join(last, key).filter(F.struct(*LOAD_ORDER) < F.col("_last")).select(*ROW_KEY, *EVENT_KEY)
+
+
+def event_history(target: DataFrame, plan: ImportPlan) -> DataFrame:
+    """Every state each event has had: as exported, then after each import that changed it.
+
+    An event has at most one state per import batch, so the windows over an
+    event's states stay small however many events there are.
+    """
+    batches = plan.status.filter("applied").select("batch_id", "ord", F.col("first_loaded_at").alias("valid_from"))
+    ids = plan.events.select("id", *EVENT_KEY)
+    imported = plan.classified.join(batches, "batch_id").join(ids, list(EVENT_KEY))
+    columns = ["id", "ord", "batch_id", "valid_from", *EVENT_KEY, *EVENT_PAYLOAD]
+    exported = target.withColumns({"ord": F.lit(0), "batch_id": F.lit(None).cast("bigint"),
+                                   "valid_from": F.lit(None).cast("timestamp")})
+    states = exported.select(*columns).unionByName(imported.select(*columns))
+    order = Window.partitionBy("id").orderBy("ord")
+    state = F.struct(*EVENT_PAYLOAD)
+    first = F.row_number().over(order) == 1
+    changes = states.withColumn("_new", first | ~state.eqNullSafe(F.lag(state).over(order))).filter("_new")
+    return changes.select(
+        "id", F.row_number().over(order).alias("version"), "batch_id", "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"), *EVENT_KEY, *EVENT_PAYLOAD)

@@ -384,3 +384,16 @@ def blackout_quote_loss(prices: DataFrame, tiers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("blocked_requests"),
         F.sum("total_quote").cast("decimal(28,4)").alias("blocked_value"),
     )
+
+
+def quote_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Requests whose status, tier, hold expiry or total differs between two runs of the booking flow."""
+    told = {"status": "status", "demand_tier": "tier", "hold_expires_at": "hold_expires_at",
+            "total_quote": "total_quote"}
+    before = old.select("request_id", "hotel_id", *[F.col(c).alias(f"old_{n}") for c, n in told.items()])
+    now = new.select("request_id", *[F.col(c).alias(f"new_{n}") for c, n in told.items()])
+    same = F.lit(True)
+    for n in told.values():
+        same = same & F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
+    return before.join(now, "request_id").filter(~same).select(
+        "request_id", "hotel_id", *[f"{side}_{n}" for n in told.values() for side in ("old", "new")])

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banqueteer.config import TIERS
-from banqueteer.operators import calendar, quotes
-from banqueteer.sources.sinks import cut_lineage
+from banqueteer.operators import calendar, events, quotes
+from banqueteer.sources.sinks import cut_lineage, write_outputs
 from banqueteer.sources.tables import Tables
 
 
@@ -100,9 +100,25 @@ def price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return QuoteInputs.of(spark, data_dir).prices
 
 
-def booking_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booking flow over all requests: hotel, hall, tier, window, hold expiry, quote, status."""
-    return QuoteInputs.of(spark, data_dir).quotes()
+def booking_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The booking flow over all requests: hotel, hall, tier, window, hold expiry, quote, status.
+
+    Writes the quotes and, as a report, the requests that name no known hotel.
+    """
+    q = QuoteInputs.of(spark, data_dir)
+    unknown = q.requests.join(q.hotels.select(F.col("code").alias("hotel_code")), "hotel_code", "left_anti")
+    outputs = {"quotes": q.quotes(), "unknown_hotels": unknown.select("request_id", "hotel_code")}
+    return write_outputs(spark, "quotes", outputs, out_dir)["quotes"]
+
+
+def requotes_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open requests whose status, tier, hold or total changes with the events of the latest imports."""
+    t = Tables(spark, data_dir)
+    is_open = cut_lineage(quotes.latest_requests(t.booking_requests).filter(F.col("outcome").isNull()))
+    after = cut_lineage(events.plan_import(t.demand_staging, t.demand_events, t.hotels).events)
+    old, new = (QuoteInputs(is_open, t.hotels, t.halls, evs, t.sla_windows, t.sla_policies).quotes()
+                for evs in (t.demand_events, after))
+    return quotes.quote_changes(old, new)
 
 
 def blackout_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

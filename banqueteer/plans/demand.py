@@ -21,7 +21,7 @@ from banqueteer.config import (
     PRIORITY_LO,
 )
 from banqueteer.operators import audits, calendar, events, intervals, staging
-from banqueteer.sources.sinks import cut_lineage
+from banqueteer.sources.sinks import cut_lineage, new_location, write_outputs
 from banqueteer.sources.tables import Tables
 
 
@@ -31,14 +31,16 @@ def _horizon(as_of: dt.date, days: int) -> tuple[dt.date, dt.date]:
 
 # ------------------------------------------------------------------ staging
 
-def staging_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging lines whose dates, numbers or flags cannot be read, one row per bad field."""
-    return staging.parse_rejects(Tables(spark, data_dir).demand_staging)
+def staging_parse_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine staging lines whose dates, numbers or flags cannot be read, one row per bad field."""
+    rejects = staging.parse_rejects(Tables(spark, data_dir).demand_staging)
+    return write_outputs(spark, "parse-rejects", {"quarantine_rejects": rejects}, out_dir)["quarantine_rejects"]
 
 
-def staging_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging with names and notes trimmed and timing and adjust types upper-cased."""
-    return staging.normalize_staging(Tables(spark, data_dir).demand_staging)
+def staging_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staging anew with names and notes trimmed and timing and adjust types upper-cased."""
+    clean = staging.normalize_staging(Tables(spark, data_dir).demand_staging)
+    return write_outputs(spark, "clean-staging", {"demand_staging": clean}, out_dir)["demand_staging"]
 
 
 def staging_priority_clamp(spark: SparkSession, data_dir: str, lo: int = PRIORITY_LO,
@@ -65,13 +67,14 @@ def priority_parse_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_classified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted staging rows resolved to hotels and classified, as the upsert would write them."""
     t = Tables(spark, data_dir)
-    return events.classified_events(t.demand_staging, t.hotels).drop("priority_overflow")
+    return events.classified_events(t.demand_staging, t.hotels).drop("priority_overflow", "loaded_at")
 
 
-def unresolved_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted staging rows that match no hotel, with the reason."""
+def unresolved_hotels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine accepted staging rows that match no hotel, with the reason."""
     t = Tables(spark, data_dir)
-    return events.unresolved_hotels(events.clean_staging(t.demand_staging), t.hotels)
+    rows = events.unresolved_hotels(events.clean_staging(t.demand_staging), t.hotels)
+    return write_outputs(spark, "unresolved", {"quarantine_unresolved": rows}, out_dir)["quarantine_unresolved"]
 
 
 def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +96,34 @@ def import_plan(spark: SparkSession, data_dir: str) -> events.ImportPlan:
     return events.plan_import(t.demand_staging, t.demand_events, t.hotels)
 
 
-def demand_events_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events table after applying every staging batch in order."""
-    return import_plan(spark, data_dir).events
+def _import_outputs(t: Tables, plan: events.ImportPlan) -> dict[str, DataFrame]:
+    """What an import leaves behind: the new events table, both quarantines and each batch's fate."""
+    return {
+        "demand_events": plan.events,
+        "quarantine_rejects": staging.parse_rejects(t.demand_staging),
+        "quarantine_unresolved": events.unresolved_hotels(events.clean_staging(t.demand_staging), t.hotels),
+        "batch_status": plan.status.select("batch_id", "applied", "reason"),
+    }
+
+
+def demand_events_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply every staging batch in order and write the new events table, quarantines and batch fates."""
+    t = Tables(spark, data_dir)
+    plan = events.plan_import(t.demand_staging, t.demand_events, t.hotels)
+    return write_outputs(spark, "import", _import_outputs(t, plan), out_dir)["demand_events"]
+
+
+def multi_year_events_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The import for files where a yearly event repeats its key: the last row of a batch counts."""
+    t = Tables(spark, data_dir)
+    plan = events.plan_import(t.demand_staging, t.demand_events, t.hotels, on_duplicate="last")
+    outputs = _import_outputs(t, plan) | {"superseded_rows": events.superseded_rows(plan)}
+    return write_outputs(spark, "multi-year-import", outputs, out_dir)["demand_events"]
+
+
+def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each event has had, from the exported table through all imports."""
+    return events.event_history(Tables(spark, data_dir).demand_events, import_plan(spark, data_dir))
 
 
 def import_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +142,24 @@ def event_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ calendar
 
-def demand_calendar_refresh(spark: SparkSession, data_dir: str,
-                            max_span_days: int | None = None) -> DataFrame:
-    """One merged policy per hotel and day covered by an event."""
+def _stored_calendar(spark: SparkSession, cal: DataFrame, out_dir: str | None) -> DataFrame:
+    return write_outputs(spark, "calendar", {"demand_calendar": cal}, out_dir)["demand_calendar"]
+
+
+def demand_calendar_refresh(spark: SparkSession, data_dir: str, max_span_days: int | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write one merged policy per hotel and day covered by an event."""
+    t = Tables(spark, data_dir)
+    cal = calendar.refresh_calendar(t.demand_events, t.hotels, max_span_days=max_span_days)
+    return _stored_calendar(spark, cal, out_dir)
+
+
+def calendar_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar days of the hotel-months that the import touched, rebuilt from the new events."""
     t = Tables(spark, data_dir)
-    return calendar.refresh_calendar(t.demand_events, t.hotels, max_span_days=max_span_days)
+    after = cut_lineage(import_plan(spark, data_dir).events)
+    months = calendar.touched_months(t.demand_events, after, events.change_log(t.demand_events, after))
+    return calendar.refresh_months(after, t.hotels, months)
 
 
 def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,20 +197,20 @@ def calendar_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 
 
 def demand_calendar_rebuild(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                            days: int = HORIZON_DAYS) -> DataFrame:
-    """Every hotel day of the horizon from current events, uncovered days as plain LOW."""
+                            days: int = HORIZON_DAYS, out_dir: str | None = None) -> DataFrame:
+    """Write every hotel day of the horizon from current events, uncovered days as plain LOW."""
     t = Tables(spark, data_dir)
     cal = calendar.refresh_calendar(t.demand_events, t.hotels, window=_horizon(as_of, days))
-    return calendar.rebuild_calendar(cal, t.hotels, as_of, days)
+    return _stored_calendar(spark, calendar.rebuild_calendar(cal, t.hotels, as_of, days), out_dir)
 
 
-def calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calendar after the import, upserted onto the old one; stale days stay and are marked."""
     t = Tables(spark, data_dir)
     old = calendar.refresh_calendar(t.demand_events, t.hotels)
     new_events = events.plan_import(t.demand_staging, t.demand_events, t.hotels).events
     fresh = calendar.refresh_calendar(new_events, t.hotels)
-    return calendar.upsert_calendar(old, fresh)
+    return _stored_calendar(spark, calendar.upsert_calendar(old, fresh), out_dir)
 
 
 def calendar_change_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +237,8 @@ def calendar_city_monthly(spark: SparkSession, data_dir: str, as_of: dt.date = A
 
 def demand_peak_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive HIGH days per hotel, over all dates."""
-    return calendar.peak_streaks(demand_calendar_refresh(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return calendar.peak_streaks(calendar.refresh_calendar(t.demand_events, t.hotels))
 
 
 def calendar_gap_ranges(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
@@ -306,10 +348,16 @@ def findings_summary(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def demand_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                       days: int = HORIZON_DAYS) -> DataFrame:
-    """Import staging, refresh the calendar, run the eleven audits and count their findings."""
+                       days: int = HORIZON_DAYS, out_dir: str | None = None) -> DataFrame:
+    """Import staging, refresh the calendar, run the eleven audits and count their findings.
+
+    The import's tables, the whole calendar and each audit's rows are written.
+    """
     t = Tables(spark, data_dir)
-    # Six audits read the new events and five the horizon calendar: materialise each once.
-    new_events = cut_lineage(events.plan_import(t.demand_staging, t.demand_events, t.hotels).events)
-    cal = cut_lineage(horizon_calendar(t, as_of, days, source=new_events))
-    return findings_summary(audit_reports(new_events, t.hotels, cal, days))
+    root = out_dir or new_location(spark, "refresh-run")
+    plan = events.plan_import(t.demand_staging, t.demand_events, t.hotels)
+    new_events = write_outputs(spark, "import", _import_outputs(t, plan), root)["demand_events"]
+    whole = _stored_calendar(spark, calendar.refresh_calendar(new_events, t.hotels), root)
+    cal = calendar.calendar_horizon(whole, t.hotels, as_of, days)
+    reports = audit_reports(new_events, t.hotels, cal, days)
+    return findings_summary(write_outputs(spark, "audits", reports, root))

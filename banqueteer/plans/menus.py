@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from banqueteer.config import DISH_POOL, EGG_CITY, VEG_ONLY_CITIES
 from banqueteer.operators import menus
+from banqueteer.sources.sinks import write_outputs
 from banqueteer.sources.tables import Tables
 
 
@@ -60,10 +61,12 @@ def menu_unknown_halls(spark: SparkSession, data_dir: str) -> DataFrame:
     return menus.unknown_halls(t.menu_catalog, t.menu_items, t.package_constructs, t.halls, t.hotels)
 
 
-def menu_options_compose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Menu options A, B and C filled from each hall's available, active dishes."""
+def menu_options_compose(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write menu options A, B and C, filled from each hall's available, active dishes, and the shortfalls."""
     t = Tables(spark, data_dir)
-    return menus.compose_options(t.menu_catalog, t.package_constructs, t.menu_items, t.dishes_master)
+    tables = (t.menu_catalog, t.package_constructs, t.menu_items, t.dishes_master)
+    outputs = {"menu_options": menus.compose_options(*tables), "shortfalls": menus.pool_shortfalls(*tables)}
+    return write_outputs(spark, "menu-options", outputs, out_dir)["menu_options"]
 
 
 def menu_pool_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +120,9 @@ def menu_validation_reports(spark: SparkSession, data_dir: str) -> dict[str, Dat
     return {name: job(spark, data_dir) for name, job, _ in VALIDATIONS}
 
 
-def menu_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per menu validation with its finding count and whether it must be empty."""
-    reports = menu_validation_reports(spark, data_dir)
+def menu_validation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows of each menu validation; count them and say whether there must be none."""
+    reports = write_outputs(spark, "menu-validations", menu_validation_reports(spark, data_dir), out_dir)
     parts = [
         reports[name].agg(F.count(F.lit(1)).alias("findings")).select(
             F.lit(name).alias("check_name"), "findings", F.lit(must).alias("must_be_empty"))

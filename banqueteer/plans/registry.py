@@ -22,6 +22,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "demand_events_import": demand.demand_events_import,
     "import_batch_report": demand.import_batch_report,
     "event_change_log": demand.event_change_log,
+    "multi_year_events_import": demand.multi_year_events_import,
+    "event_history": demand.event_history,
+    "calendar_partition_refresh": demand.calendar_partition_refresh,
+    "requotes_after_import": booking.requotes_after_import,
     "demand_calendar_refresh": demand.demand_calendar_refresh,
     "event_days": demand.event_days,
     "calendar_paired_adjustments": demand.calendar_paired_adjustments,

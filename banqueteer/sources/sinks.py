@@ -58,6 +58,18 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
+def write_outputs(spark: SparkSession, label: str, tables: dict[str, DataFrame],
+                  out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write a job's tables under ``out_dir`` and return them as read back from there.
+
+    Each table gets a folder of its own name, which must not exist yet. Without
+    ``out_dir`` a fresh folder in the shared working space is taken.
+    """
+    root = out_dir or new_location(spark, label)
+    return {name: spark.read.schema(df.schema).parquet(write_table(df, os.path.join(root, name)))
+            for name, df in tables.items()}
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a plan that later steps read several times, in the shared checkpoint folder.
 

@@ -6,10 +6,11 @@ quotes go to an append-only log partitioned by epoch; the current quotes
 table is the log reduced to the latest-ingested quote per request_id, which is
 an upsert by request_id that never rewrites old rows.
 
-Intake counts: a stateful streaming aggregate. Rows that land more than the
-lateness limit after they were received are dropped by an explicit filter,
-re-sent requests are removed by a watermark-bounded de-duplication, and the
-hourly counts are kept in state bounded by the same 72-hour watermark.
+Intake counts: rows that land more than the lateness limit after they were
+received are dropped. Each micro-batch counts the requests that no earlier one
+has counted, however far apart their copies arrive, and logs what it adds to
+each hour. No hour is held open between micro-batches; the ids counted so far
+are a stored table that each micro-batch joins.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from banqueteer.config import INTAKE_LATENESS_HOURS
 from banqueteer.operators import calendar, quotes
 from banqueteer.schemas import BOOKING_REQUESTS
-from banqueteer.sources.sinks import write_table
+from banqueteer.sources.sinks import cut_lineage, write_table
 from banqueteer.streaming.state import VersionedState
 
+#: The request ids that micro-batches have counted.
+_COUNTED = "request_id long, epoch long"
+
 
 def _requests_stream(spark: SparkSession, source_dir: str, file_glob: str,
                      max_files_per_trigger: int | None) -> DataFrame:
@@ -85,38 +89,47 @@ def current_quotes(spark: SparkSession, state: VersionedState) -> DataFrame:
     return best.select("request_id", *[F.col(f"_q.{c}").alias(c) for c in cols])
 
 
-def intake_counts_stream(requests: DataFrame, hotels: DataFrame,
-                         hours: int = INTAKE_LATENESS_HOURS) -> DataFrame:
-    """Streaming plan: hourly distinct requests and guests per hotel, late rows dropped."""
+def first_copies(requests: DataFrame, hotels: DataFrame, hours: int = INTAKE_LATENESS_HOURS) -> DataFrame:
+    """One row per request that landed in time for a known hotel: the copy that landed first.
+
+    Copies that landed together are told apart by the time of receipt, then the
+    hotel code, then the guests, with unknown numbers last.
+    """
+    codes = hotels.select(F.col("code").alias("hotel_code"))
+    counted = quotes.intake_filter(requests, hours).join(codes, "hotel_code", "left_semi")
+    first = F.min(F.struct("ingested_at", "received_at", "hotel_code", F.col("pax").isNull().alias("no_pax"), "pax"))
+    return counted.groupBy("request_id").agg(first.alias("first")).select(
+        "request_id", "first.hotel_code", "first.received_at", "first.pax")
+
+
+def hourly_counts(copies: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Requests and guests per hotel and hour of receipt."""
     codes = hotels.select(F.col("id").alias("hotel_id"), F.col("code").alias("hotel_code"))
-    counted = (
-        quotes.intake_filter(requests, hours)
-        .join(codes, "hotel_code")
-        .withWatermark("received_at", f"{hours} hours")
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    return counted.groupBy("hotel_id", F.window("received_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("pax"), F.lit(0)).cast("bigint").alias("pax"),
-    ).select("hotel_id", F.col("window.start").alias("hour"), "requests", "pax")
+    return copies.join(codes, "hotel_code").groupBy(
+        "hotel_id", F.date_trunc("hour", "received_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("pax"), F.lit(0)).cast("bigint").alias("pax"))
 
 
 def run_intake_stream(spark: SparkSession, source_dir: str, file_glob: str, hotels: DataFrame,
                       state_root: str, max_files_per_trigger: int | None = None) -> VersionedState:
-    """Run the intake counts in update mode; each epoch logs the groups it changed."""
+    """Count every request file available now; files are expected to land in order of ``ingested_at``."""
     state = VersionedState(spark, state_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if state.is_committed(epoch):
             return
-        write_table(batch.withColumn("epoch", F.lit(epoch)), state.path("counts_log", epoch),
-                    mode="overwrite")
+        copies = first_copies(batch, hotels)
+        counted = state.log("counted", _COUNTED)
+        if counted is not None:  # a stopped try of this epoch may have left ids behind
+            copies = copies.join(counted.filter(F.col("epoch") < epoch), "request_id", "left_anti")
+        copies = cut_lineage(copies)
+        copies.select("request_id").write.mode("overwrite").parquet(state.path("counted", epoch))
+        write_table(hourly_counts(copies, hotels), state.path("counts_log", epoch), mode="overwrite")
         state.commit(epoch, [])
 
-    plan = intake_counts_stream(_requests_stream(spark, source_dir, file_glob,
-                                                 max_files_per_trigger), hotels)
     query = (
-        plan.writeStream.outputMode("update").foreachBatch(apply)
+        _requests_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", os.path.join(state_root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -126,10 +139,9 @@ def run_intake_stream(spark: SparkSession, source_dir: str, file_glob: str, hote
 
 
 def current_counts(spark: SparkSession, state: VersionedState) -> DataFrame:
-    """Each (hotel, hour) at its latest logged value."""
-    log = _log(spark, state, "counts_log")
-    best = log.groupBy("hotel_id", "hour").agg(F.max(F.struct("epoch", "requests", "pax")).alias("_c"))
-    return best.select("hotel_id", "hour", "_c.requests", "_c.pax")
+    """Each (hotel, hour) as the sum of what the micro-batches added to it."""
+    return _log(spark, state, "counts_log").groupBy("hotel_id", "hour").agg(
+        F.sum("requests").alias("requests"), F.sum("pax").alias("pax"))
 
 
 def _log(spark: SparkSession, state: VersionedState, table: str) -> DataFrame:

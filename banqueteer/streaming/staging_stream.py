@@ -1,19 +1,21 @@
 """Apply demand-staging imports as they land, as a file stream.
 
-Each micro-batch holds whole import batches (an import run lands its files
-together). ``foreachBatch`` applies them with the same declarative upsert as
-the batch job, so N imports in one micro-batch or in N micro-batches give the
-same events table.
+An import batch may land in several files. The stream therefore first takes in
+every file that is there, and then applies the batches that have landed, whole
+and in order of ``loaded_at``, with the same declarative upsert as the batch
+job. Rows that land for a batch applied in an earlier run can't change it any
+more; they go to the ``quarantine_late`` table.
 
 State is bucketed by hotel. The events and calendar rows of a hotel live in
 one of a fixed number of hash buckets; a micro-batch reads and rewrites only
-the buckets of the hotels its imports touched, and rebuilds those buckets'
+the buckets of the hotels that its imports touched, and rebuilds those buckets'
 calendar days from their events alone (a hotel's calendar depends only on its
 own events). The commit records which epoch holds each bucket and the largest
 event id so far, so new ids stay global without scanning untouched buckets.
 
-Exactly-once: a micro-batch writes under its epoch and then commits; a
-replayed epoch, or an import batch already applied, is skipped.
+Exactly-once: a replayed micro-batch lands its rows again under the same epoch.
+A run applies what landed after the last commit, writes under the newest of
+those epochs and then commits, so a run that stopped half-way is done again.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from banqueteer.operators import calendar, events, staging
 from banqueteer.schemas import DEMAND_CALENDAR, DEMAND_EVENTS, DEMAND_STAGING
@@ -52,16 +55,25 @@ def current_calendar(spark: SparkSession, state: VersionedState, initial_events:
                          KEY, buckets)
 
 
-def _apply(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
-           hotels: DataFrame, rows: DataFrame, epoch: int, buckets: int) -> None:
-    if state.is_committed(epoch):
+def _apply_landed(spark: SparkSession, state: VersionedState, initial_events: DataFrame,
+                  hotels: DataFrame, buckets: int) -> None:
+    """Apply the import batches whose rows landed since the last commit."""
+    landed = state.log("landed", T.StructType(DEMAND_STAGING.fields + [T.StructField("epoch", T.LongType())]))
+    if landed is None:
         return
-    done = state.applied_batches()
-    fresh_ids = [b for b in batch_ids(rows) if b not in done]
-    if not fresh_ids:
+    last = state.last_epoch()
+    pending = landed if last is None else landed.filter(F.col("epoch") > last)
+    epoch = pending.select(F.max("epoch")).first()[0]
+    if epoch is None:
         return
-    rows = rows.filter(F.col("batch_id").isin(fresh_ids))
+    pending, done = pending.drop("epoch"), state.applied_batches()
+    write_table(pending.join(done, "batch_id", "left_semi"), state.path("quarantine_late", epoch), mode="overwrite")
+    rows = pending.join(done, "batch_id", "left_anti").select(*DEMAND_STAGING.fieldNames())
+    fresh_ids = batch_ids(rows)
     manifest, max_id = state.manifest()
+    if not fresh_ids:
+        state.commit(epoch, [], manifest, max_id)
+        return
     if max_id is None:
         max_id = initial_events.agg(F.max("id")).first()[0] or 0
 
@@ -104,12 +116,13 @@ def run_staging_stream(spark: SparkSession, source_dir: str, file_glob: str,
     rows = reader.parquet(source_dir)
     query = (
         rows.writeStream.foreachBatch(
-            lambda df, epoch: _apply(spark, state, initial_events, hotels, df, epoch, buckets))
+            lambda df, epoch: write_table(df, state.path("landed", epoch), mode="overwrite") and None)
         .option("checkpointLocation", os.path.join(state_root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    _apply_landed(spark, state, initial_events, hotels, buckets)
     return state
 
 

@@ -43,14 +43,17 @@ class VersionedState:
     def path(self, table: str, epoch: int) -> str:
         return os.path.join(self.root, table, f"epoch={epoch}")
 
-    def _commits(self) -> DataFrame | None:
-        path = os.path.join(self.root, "_commits")
+    def log(self, table: str, schema: T.StructType | str) -> DataFrame | None:
+        """All epochs of a table, committed or not, with ``epoch`` as a column; None before the first write."""
         try:
-            return self.spark.read.schema(_COMMIT_READ).parquet(path)
+            return self.spark.read.schema(schema).parquet(os.path.join(self.root, table))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # nothing committed yet
+            return None
+
+    def _commits(self) -> DataFrame | None:
+        return self.log("_commits", _COMMIT_READ)
 
     def committed(self) -> list[tuple[int, list[int]]]:
         """Committed epochs with the import batches each applied; one small row per epoch."""
@@ -63,28 +66,33 @@ class VersionedState:
         return [(r.epoch, list(r.batches or []), dict(r.buckets or {}), r.max_id)
                 for r in commits.orderBy("epoch").collect()]
 
-    def latest(self, table: str) -> str | None:
-        epochs = [e for e, _ in self.committed()]
-        return self.path(table, max(epochs)) if epochs else None
+    def last_epoch(self) -> int | None:
+        commits = self._commits()
+        return None if commits is None else commits.select(F.max("epoch")).first()[0]
 
     def commit(self, epoch: int, batches: list[int], buckets: dict[int, int] | None = None,
                max_id: int | None = None) -> None:
         row = self.spark.createDataFrame([(batches, buckets, max_id)], _COMMIT_ROW)
         row.write.mode("overwrite").parquet(os.path.join(self.root, "_commits", f"epoch={epoch}"))
 
-    def applied_batches(self) -> set[int]:
-        return {b for _, bs in self.committed() for b in bs}
+    def applied_batches(self) -> DataFrame:
+        """The import batches applied so far, one ``batch_id`` each."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], "batch_id long")
+        return commits.select(F.explode("batches").alias("batch_id"))
 
     def is_committed(self, epoch: int) -> bool:
-        return any(e == epoch for e, _ in self.committed())
+        commits = self._commits()
+        return commits is not None and not commits.filter(F.col("epoch") == epoch).isEmpty()
 
     def manifest(self) -> tuple[dict[int, int], int | None]:
         """The bucket-to-epoch map and largest id of the latest commit."""
-        rows = self._rows()
-        if not rows:
+        last = self.last_epoch()
+        if last is None:
             return {}, None
-        _, _, buckets, max_id = rows[-1]
-        return buckets, max_id
+        row = self._commits().filter(F.col("epoch") == last).first()
+        return dict(row.buckets or {}), row.max_id
 
 
 def read_bucketed(spark: SparkSession, state: VersionedState, table: str, schema: T.StructType,
@@ -117,11 +125,6 @@ def write_bucketed(df: DataFrame, state: VersionedState, table: str, epoch: int,
      .mode("overwrite").partitionBy("bucket").parquet(state.path(table, epoch)))
 
 
-def read_latest(spark: SparkSession, state: VersionedState, table: str, initial: DataFrame) -> DataFrame:
-    path = state.latest(table)
-    return initial if path is None else spark.read.parquet(path)
-
-
 def batch_ids(df: DataFrame) -> list[int]:
     """The distinct import batch ids of one micro-batch (one small row per batch)."""
     return [r.batch_id for r in df.select("batch_id").distinct().collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from banqueteer.plans import booking, demand, streams
@@ -22,21 +23,6 @@ def test_quote_stream_equals_batch_quotes(spark, sf001):
     _same(streams.request_stream_quotes(spark, sf001), booking.booking_quotes(spark, sf001))
 
 
-def test_intake_counts_match_a_direct_count(spark, sf001):
-    sql = """
-      WITH ok AS (
-        SELECT r.request_id, h.id AS hotel_id, r.received_at, r.pax,
-               row_number() OVER (PARTITION BY r.request_id ORDER BY r.ingested_at) AS rn
-        FROM booking_requests r JOIN hotels h ON r.hotel_code = h.code
-        WHERE r.ingested_at <= r.received_at + INTERVAL 72 HOUR
-      )
-      SELECT hotel_id, date_trunc('hour', received_at) AS hour, count(*)::BIGINT AS requests,
-             COALESCE(sum(pax), 0)::BIGINT AS pax
-      FROM ok WHERE rn = 1 GROUP BY hotel_id, date_trunc('hour', received_at)"""
-    got = streams.request_stream_tier_counts(spark, sf001)
-    assert_same_rows(got, duck_table(duck_views(sf001), sql), "request_stream_tier_counts")
-
-
 def _land(df, src: str, wave: str) -> None:
     """Write ``df`` as one Parquet file and move it into the watched folder in one step."""
     out = tempfile.mkdtemp(prefix="wave-")
@@ -45,6 +31,53 @@ def _land(df, src: str, wave: str) -> None:
     os.rename(os.path.join(out, "w", part), os.path.join(src, f"{wave}.parquet"))
 
 
+INTAKE = """
+  WITH ok AS (
+    SELECT r.request_id, r.hotel_code, r.received_at, r.pax,
+           row_number() OVER (PARTITION BY r.request_id
+                              ORDER BY r.ingested_at, r.received_at, r.hotel_code, r.pax NULLS LAST) AS rn
+    FROM booking_requests r SEMI JOIN hotels h ON r.hotel_code = h.code
+    WHERE r.ingested_at <= r.received_at + INTERVAL 72 HOUR
+  )
+  SELECT h.id AS hotel_id, date_trunc('hour', received_at) AS hour, count(*)::BIGINT AS requests,
+         COALESCE(sum(pax), 0)::BIGINT AS pax
+  FROM ok JOIN hotels h ON ok.hotel_code = h.code WHERE rn = 1 GROUP BY ALL"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_intake_counts_match_a_direct_count(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = streams.request_stream_tier_counts(spark, path)
+    assert_same_rows(got, duck_table(duck_views(path), INTAKE), "request_stream_tier_counts")
+
+
+def test_intake_counts_survive_a_stop_between_copies(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    t = Tables(spark, path)
+    src, state = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="intake-state-")
+    stamp = F.unix_micros("ingested_at")
+    mid = t.booking_requests.select(F.percentile_approx(stamp, 0.5)).first()[0]
+    for wave, cond in (("wave1", stamp <= mid), ("wave2", stamp > mid)):
+        _land(t.booking_requests.filter(cond), src, wave)
+        st = request_streams.run_intake_stream(spark, src, "*.parquet", t.hotels, state)
+    assert_same_rows(request_streams.current_counts(spark, st), duck_table(duck_views(path), INTAKE), "two runs")
+
+
+def test_a_batch_that_lands_in_two_files_is_applied_whole(spark, sf0001):
+    t = Tables(spark, sf0001)
+    src, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-state-")
+    half = F.col("line_no") % 2 == 0
+    for name, cond in (("even", half), ("odd", ~half)):
+        _land(t.demand_staging.filter(cond), src, name)
+    run = (spark, src, "*.parquet", t.demand_events, t.hotels, state)
+    st = staging_stream.run_staging_stream(*run, max_files_per_trigger=1)
+    _same(staging_stream.final_events(spark, st, t.demand_events), demand.demand_events_import(spark, sf0001))
+    # Rows of a batch that was applied in an earlier run are set aside, not lost.
+    _land(t.demand_staging.limit(5), src, "late")
+    st = staging_stream.run_staging_stream(*run)
+    assert spark.read.parquet(st.path("quarantine_late", st.last_epoch())).count() == 5
+
+
 def test_staging_stream_resumes_after_a_stop(spark, sf001):
     t = Tables(spark, sf001)
     order = (t.demand_staging.groupBy("batch_id").agg(F.min("loaded_at").alias("first"))
