@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banqueteer.config import INTAKE_LATENESS_HOURS, TIERS
+from banqueteer.functions import tier_from_rank, tier_rank
+from banqueteer.operators import calendar
 from banqueteer.schemas import BOOKING_REQUESTS
 
 REQUEST_COLUMNS = tuple(f.name for f in BOOKING_REQUESTS.fields)
@@ -118,7 +120,8 @@ def assign_sla_window(requests: DataFrame, windows: DataFrame) -> DataFrame:
     most (windows x span of lead days) rows whatever the number of requests, so
     Spark broadcasts it when its measured size allows and shuffle-joins on the
     day count otherwise; there is no nested-loop join and no unchecked hint.
-    A day held by several windows matches each of them.
+    Of several windows that hold a day, the one with the smallest bounds counts
+    (then the smallest code), so each request gets one row.
     """
     days = F.datediff("event_date", "request_date").cast("int")
     reqs = requests.select("request_id", days.alias("days_to_event"))
@@ -130,9 +133,10 @@ def assign_sla_window(requests: DataFrame, windows: DataFrame) -> DataFrame:
     bounded = windows.filter(F.col("min_days").isNotNull() & F.col("max_days").isNotNull()
                              & lo.isNotNull())
     clipped = bounded.select(
-        "window_code", F.greatest("min_days", lo).alias("_lo"), F.least("max_days", hi).alias("_hi"),
+        "window_code", "min_days", "max_days", F.greatest("min_days", lo).alias("_lo"), F.least("max_days", hi).alias("_hi"),
     ).filter(F.col("_lo") <= F.col("_hi"))
-    per_day = clipped.select(F.explode(F.sequence("_lo", "_hi")).alias("days_to_event"), "window_code")
+    per_day = clipped.withColumn("days_to_event", F.explode(F.sequence("_lo", "_hi"))).groupBy("days_to_event").agg(
+        F.min(F.struct("min_days", "max_days", "window_code"))["window_code"].alias("window_code"))
     return reqs.join(per_day, "days_to_event", "left").select("request_id", "days_to_event", "window_code")
 
 
@@ -397,3 +401,43 @@ def quote_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         same = same & F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
     return before.join(now, "request_id").filter(~same).select(
         "request_id", "hotel_id", *[f"{side}_{n}" for n in told.values() for side in ("old", "new")])
+
+
+def tiers_at_receipt(requests: DataFrame, hotels: DataFrame, history: DataFrame, now: DataFrame) -> DataFrame:
+    """Each request's demand tier and blackout when it was received, beside those of the calendar ``now``."""
+    current = lookup_demand_tier(requests, hotels, now).select(
+        "request_id", "hotel_id", "event_date", F.col("demand_tier").alias("tier_now"),
+        F.col("is_blackout").alias("blackout_now"))
+    days = calendar.expand_event_days(calendar.events_of_known_hotels(history, hotels)).select(
+        "hotel_id", "event_date", "demand_tier", "is_blackout", "valid_from", "valid_to", F.lit(True).alias("hit"))
+    received = F.col("received_at")
+    covering = current.join(requests.select("request_id", "received_at"), "request_id").join(
+        days, ["hotel_id", "event_date"])
+    in_force = covering.filter((F.col("valid_from").isNull() | (F.col("valid_from") <= received))
+                               & (F.col("valid_to").isNull() | (F.col("valid_to") > received)))
+    then = in_force.groupBy("request_id").agg(
+        tier_from_rank(F.max(tier_rank("demand_tier"))).alias("tier"), F.bool_or("is_blackout").alias("blackout"),
+        F.first("hit").alias("hit"))
+    return current.join(then, "request_id", "left").select(
+        "request_id", "hotel_id", "event_date",
+        F.when(F.col("hit"), F.col("tier")).otherwise("LOW").alias("tier_then"),
+        F.when(F.col("hit"), F.col("blackout")).otherwise(False).alias("blackout_then"), "tier_now", "blackout_now")
+
+
+def proposals(quoted: DataFrame, requests: DataFrame, halls: DataFrame, picks: DataFrame,
+              shortfalls: DataFrame) -> DataFrame:
+    """Quoted requests with each menu option of their hall, meal period and package.
+
+    A request without any option keeps one row, with no dishes.
+    """
+    menu = ["hotel_code", "outlet", "meal_period", "package"]
+    dishes = F.array_sort(F.collect_list(F.struct("display_order", "category", "dish_id")))
+    options = picks.groupBy(*menu, "option").agg(F.transform(dishes, lambda d: d["dish_id"]).alias("dish_ids"))
+    short = shortfalls.select(*menu).distinct().withColumn("short", F.lit(True))
+    offers = quoted.filter(F.col("status") == "quoted").join(
+        requests.select("request_id", "hotel_code", "meal_period", "package"), "request_id").join(
+        distinct_halls(halls).select("hall_id", "outlet"), "hall_id")
+    return offers.join(options, menu, "left").join(short, menu, "left").select(
+        "request_id", "option", "hall_id", "outlet", "total_quote", "hold_expires_at",
+        F.coalesce("dish_ids", F.array().cast("array<string>")).alias("dish_ids"),
+        (F.col("option").isNotNull() & F.col("short").isNull()).alias("complete"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banqueteer.config import TIERS
-from banqueteer.operators import calendar, events, quotes
+from banqueteer.operators import allocation, calendar, events, menus, quotes
 from banqueteer.sources.sinks import cut_lineage, write_outputs
 from banqueteer.sources.tables import Tables
 
@@ -121,6 +121,43 @@ def requotes_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quote_changes(old, new)
 
 
+def request_tier_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand tier and blackout in force when each request arrived, beside today's."""
+    t = Tables(spark, data_dir)
+    plan = events.plan_import(t.demand_staging, t.demand_events, t.hotels)
+    now = calendar.refresh_calendar(plan.events, t.hotels)
+    requests = cut_lineage(quotes.latest_requests(t.booking_requests))
+    return quotes.tiers_at_receipt(requests, t.hotels, events.event_history(t.demand_events, plan), now)
+
+
+def hall_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hall of each confirmed request, one event per room and day, and who is overbooked."""
+    t = Tables(spark, data_dir)
+    return allocation.allocate_halls(quotes.latest_requests(t.booking_requests), t.hotels, t.halls)
+
+
+def alternate_date_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three near dates with a free hall for open requests whose own date is full or closed."""
+    q = QuoteInputs.of(spark, data_dir)
+    seated = allocation.allocate_halls(q.requests, q.hotels, q.halls)
+    return allocation.alternate_dates(q.requests, q.hotels, q.halls, seated, q.calendar())
+
+
+def booking_proposals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each quoted request is offered: hall, price, hold and the menu options of its package.
+
+    Writes the proposals and, as a report, the quoted requests without a menu.
+    """
+    t, q = Tables(spark, data_dir), QuoteInputs.of(spark, data_dir)
+    tables = (t.menu_catalog, t.package_constructs, t.menu_items, t.dishes_master)
+    proposals = quotes.proposals(q.quotes(), q.requests, q.halls, menus.compose_options(*tables),
+                                 menus.pool_shortfalls(*tables))
+    out = write_outputs(spark, "proposals", {"proposals": proposals}, out_dir)["proposals"]
+    without = out.filter(F.col("option").isNull()).select("request_id")
+    write_outputs(spark, "proposals", {"without_menu": without}, out_dir)
+    return out
+
+
 def blackout_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel and day: requests for a blacked-out date and their guests."""
     q = QuoteInputs.of(spark, data_dir)

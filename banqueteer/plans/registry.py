@@ -26,6 +26,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "event_history": demand.event_history,
     "calendar_partition_refresh": demand.calendar_partition_refresh,
     "requotes_after_import": booking.requotes_after_import,
+    "request_tier_at_receipt": booking.request_tier_at_receipt,
+    "hall_day_allocation": booking.hall_day_allocation,
+    "alternate_date_offers": booking.alternate_date_offers,
+    "booking_proposals": booking.booking_proposals,
     "demand_calendar_refresh": demand.demand_calendar_refresh,
     "event_days": demand.event_days,
     "calendar_paired_adjustments": demand.calendar_paired_adjustments,

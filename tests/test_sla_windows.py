@@ -16,9 +16,9 @@ def _brute_force(requests, windows):
     out = []
     for rid, req_day, event_day in requests:
         days = (event_day - req_day).days if req_day and event_day else None
-        hits = [code for code, lo, hi in windows
+        hits = [(lo, hi, code) for code, lo, hi in windows
                 if days is not None and lo is not None and hi is not None and lo <= days <= hi]
-        out += [(rid, days, code) for code in hits] or [(rid, days, None)]
+        out.append((rid, days, min(hits)[2] if hits else None))
     return sorted(out, key=repr)
 
 
