@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from banqueteer.operators import events
 from banqueteer.plans.registry import JOBS, STATEFUL
+from banqueteer.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -17,12 +19,17 @@ def test_no_python_udf(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-@pytest.mark.parametrize("name", ["staging_classified_events", "unresolved_hotels", "audit_overlaps",
+@pytest.mark.parametrize("name", ["staging_classified_events", "audit_overlaps",
                                   "match_halls", "lookup_demand_tier", "price_quotes"])
 def test_no_nested_loop_join(spark, sf0001, name):
     assert "NestedLoopJoin" not in _plan(JOBS[name](spark, sf0001)), name
 
 
+def test_hotels_resolve_without_a_nested_loop_join(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert "NestedLoopJoin" not in _plan(events.unresolved_hotels(events.clean_staging(t.demand_staging), t.hotels))
+
+
 def test_sla_window_join_is_an_equi_join_on_the_day_count(spark, sf0001):
     plan = _plan(JOBS["assign_sla_window"](spark, sf0001))
     assert "NestedLoopJoin" not in plan
