@@ -41,15 +41,17 @@ def new_location(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _input_paths(df: DataFrame) -> set[str]:
-    return {p.rstrip("/") for p in df.inputFiles()}
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as Spark names the files it reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toUri().toString()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
-    """Write ``df`` as Parquet at ``path``, refusing any path that ``df`` itself reads."""
-    target = path.rstrip("/")
-    for src in _input_paths(df):
-        if src == target or src.startswith(target + "/"):
+    """Write ``df`` as Parquet at ``path``; raises ValueError if that would overwrite a table ``df`` reads."""
+    if mode == "overwrite":
+        target = _qualified(df.sparkSession, path).replace("file:///", "file:/").rstrip("/") + "/"
+        if any(f"{source}/".replace("file:///", "file:/").startswith(target) for source in df.inputFiles()):
             raise ValueError(f"refusing to write {path}: the result reads from it")
     writer = df.write.mode(mode)
     if partition_by:
