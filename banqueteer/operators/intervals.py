@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Width of the date bins of the overlap join, in days.
 BIN_DAYS = 32
+# Ranges of one key and bin that one piece of the join compares with the others.
+PIECE_ROWS = 2_000
 
 
 def _bins(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -20,29 +22,41 @@ def _bins(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def overlap_pairs(events: DataFrame, key: str = "hotel_id", id_col: str = "id",
-                  start: str = "start_date", end: str = "end_date") -> DataFrame:
+                  start: str = "start_date", end: str = "end_date",
+                  piece_rows: int = PIECE_ROWS, max_span_days: int | None = None) -> DataFrame:
     """Pairs (a, b) of one key with a.id < b.id whose closed ranges share a day.
 
     Each range is exploded into 32-day bins and the two sides join on
     (key, bin), so only ranges near each other in time are compared. A pair is
     kept only in the bin of its later start, which lies in both ranges, so no
     pair appears twice and no ``distinct`` is needed. Reversed ranges are skipped.
-    Spark's adaptive skew-join handling splits a (key, bin) partition that is
-    much larger than the rest.
+
+    The comparisons in a bin grow with the square of its ranges. A bin of more
+    than ``piece_rows`` ranges is therefore shared out: each piece compares some
+    of them with all of them. ``max_span_days`` makes the job fail when a range
+    spans more days, since a mistyped year would fill thousands of bins.
     """
     valid = events.filter(F.col(start) <= F.col(end)).select(key, id_col, start, end, "event_name")
+    if max_span_days is not None:
+        message = F.format_string(f"event %s spans more than {max_span_days} days", F.col(id_col).cast("string"))
+        too_long = F.datediff(end, start) + 1 > max_span_days
+        valid = valid.filter(F.when(too_long, F.raise_error(message)).isNull())
     binned = _bins(valid, start, end)
-    a = binned.select(key, "_bin", F.col(id_col).alias("a_id"), F.col(start).alias("a_start"),
-                      F.col(end).alias("a_end"), F.col("event_name").alias("a_name"))
-    b = binned.select(key, "_bin", F.col(id_col).alias("b_id"), F.col(start).alias("b_start"),
-                      F.col(end).alias("b_end"), F.col("event_name").alias("b_name"))
+    crowded = binned.groupBy(key, "_bin").agg(F.ceil(F.count("*") / piece_rows).alias("_pieces")).filter("_pieces > 1")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = binned.join(crowded, [key, "_bin"], "left")
+    a = dealt.select(key, "_bin", F.pmod(F.xxhash64(id_col), pieces).alias("_piece"), F.col(id_col).alias("a_id"),
+                     F.col(start).alias("a_start"), F.col(end).alias("a_end"), F.col("event_name").alias("a_name"))
+    b = dealt.select(key, "_bin", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("_piece"),
+                     F.col(id_col).alias("b_id"), F.col(start).alias("b_start"), F.col(end).alias("b_end"),
+                     F.col("event_name").alias("b_name"))
     later_start_bin = F.floor(F.unix_date(F.greatest("a_start", "b_start")) / BIN_DAYS)
-    return a.join(b, [key, "_bin"]).filter(
+    return a.join(b, [key, "_bin", "_piece"]).filter(
         (F.col("a_id") < F.col("b_id"))
         & (F.col("a_start") <= F.col("b_end"))
         & (F.col("b_start") <= F.col("a_end"))
         & (F.col("_bin") == later_start_bin)
-    ).drop("_bin")
+    ).drop("_bin", "_piece")
 
 
 def overlap_clusters(events: DataFrame, key: str = "hotel_id", id_col: str = "id",
