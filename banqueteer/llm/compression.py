@@ -40,8 +40,11 @@ def training_sample(rows: DataFrame, label: str, text: str, per_label: int, exce
     counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.count("*")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))))
+    shares = {k: min(1.0, per_label / n) for k, n in counts.items()}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
     spot: Column = F.pmod(F.xxhash64(text), F.lit(1 << 40))
+    # Looks at the text alone, so where labels were joined to texts it is applied before the join moves them.
+    rows = rows.where(spot / float(1 << 40) < max(shares.values()))
     span = F.greatest(F.char_length(text) - excerpt, F.lit(0)) + 1
     kept = rows.where(spot / float(1 << 40) < share[F.col(label)]).select(
         F.col(label).alias("label"), F.substr(F.col(text), (spot % span + 1).cast("int"), F.lit(excerpt)).alias("excerpt"))
