@@ -237,6 +237,16 @@ def test_licences_equal_comparing_every_line(spark):
     assert licences.scan_licences(empty(table)).count() == 0
 
 
+def test_licences_inside_lines_and_over_several(spark):
+    notice = next(t for n, t in licences.TEMPLATES if n == "MIT" and t.startswith("Permission")).split()
+    wrapped = "\n".join(" ".join(notice[i:i + 9]) for i in range(0, len(notice), 9))
+    texts = [wrapped + "\n" + "\n".join(words(i, 8) for i in range(50)), wrapped,
+             "Copyright 2020 Jane Doe. Licensed under the MIT License. See the file LICENSE for details.",
+             words(60, 30) + " Licensed under the\nApache License, Version 2.0. " + words(61, 30) + "\nReleased under the MIT License."]
+    found = rows_of(licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "doc_id", "licence")
+    assert found == [(0, "MIT", 1, 1.0), (1, "MIT", 1, 1.0), (2, "MIT", 1, 1.0), (3, "Apache-2.0", 1, 1.0), (3, "MIT", 1, 1.0)]
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001, docs):
     found = queries.document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
