@@ -42,7 +42,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return {lang: dictionary([letters(t) for t in texts], dictionary_bytes) for lang, (_, texts) in ranked}
 
 
-def language_column(languages: dict[str, bytes], text_col: str = "text", least_margin: float = 0.0005,
+def language_column(languages: dict[str, bytes], text_col: str = "text", least_margin: float = 0.005,
                     short: int = 100) -> Column:
     """The prediction for a text as a struct of ``lang_pred``, ``score`` and ``accepted``; see ``identify_language``."""
     names, contents = list(languages), tuple(languages.values())
@@ -64,7 +64,7 @@ def language_column(languages: dict[str, bytes], text_col: str = "text", least_m
 
 
 def identify_language(docs: DataFrame, languages: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text",
-                      least_margin: float = 0.0005, short: int = 100) -> DataFrame:
+                      least_margin: float = 0.005, short: int = 100) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1: by what share the best

@@ -263,6 +263,15 @@ def test_language_and_quality_on_held_out_documents(spark, sf001, docs):
     assert quality.score_quality(docs, untrained).where("score = 0.5").count() == docs.count()
 
 
+def test_documents_in_an_unlearned_language_are_rejected(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    learned = language.learn_languages(table.where(~held_out & (F.col("lang") != "fr")))
+    found = language.identify_language(table.where(held_out), learned).join(table.select("doc_id", "lang"), "doc_id")
+    rejected = dict(found.groupBy(F.col("lang") == "fr").agg(F.avg((~F.col("accepted")).cast("int"))).collect())
+    assert rejected[True] > 0.3 and rejected[False] < 0.01
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(60, 16))
