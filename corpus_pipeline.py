@@ -14,7 +14,7 @@ from banqueteer.llm.shared import stored
 from banqueteer.sources.tables import read_table
 
 #: Shortest text, in bytes, that may not occur twice: about fifty short words.
-REPEAT_BYTES = 256
+REPEAT_BYTES = 220
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
