@@ -247,6 +247,25 @@ def test_licences_inside_lines_and_over_several(spark):
     assert found == [(0, "MIT", 1, 1.0), (1, "MIT", 1, 1.0), (2, "MIT", 1, 1.0), (3, "Apache-2.0", 1, 1.0), (3, "MIT", 1, 1.0)]
 
 
+def test_licences_of_neighbouring_versions(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.\n")
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    cases = [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("GPL-2.0", gnu.format("General Public License", 2)), ("GPL-3.0", gnu.format("General Public License", 3)),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", 2.1)), ("LGPL-3.0", gnu.format("Lesser General Public License", 3)),
+        ("CC-BY-4.0", creative.format("Attribution")), ("CC-BY-SA-4.0", creative.format("Attribution-ShareAlike")),
+        ("CC-BY-NC-4.0", creative.format("Attribution-NonCommercial")),
+        ("MPL-2.0", "This file is licensed under the Mozilla Public License 2.0."),
+        *((n, t) for n, t in licences.TEMPLATES if n in ("MIT", "BSD-2-Clause", "BSD-3-Clause")),
+    ]
+    table = spark.createDataFrame([(i, text + "\n" + words(i, 30)) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = rows_of(licences.scan_licences(table).select("doc_id", "licence"), "doc_id", "licence")
+    assert found == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001, docs):
     found = queries.document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
