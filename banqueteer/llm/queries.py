@@ -10,6 +10,7 @@ from banqueteer.llm import (
     language,
     licences,
     packing,
+    phrases,
     quality,
     simhash,
     suffix_dedup,
@@ -80,3 +81,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.find_leaks(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))

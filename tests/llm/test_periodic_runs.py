@@ -53,7 +53,7 @@ def test_odd_rows(spark):
     loop = "so it goes " * 5
     long = " ".join(f"w{i % 70}" for i in range(40_000))
     texts = [(1, None), (2, ""), (3, " \n\t"), (4, loop + "on"), (4, loop + "on"), (None, "x " * 6), (5, long),
-             (6, "a b " * 8), (7, "x x x x x")]
+             (6, "a\u00a0b " * 8), (7, "x x x x x")]
     docs = spark.createDataFrame([(*t, "r", "s") for t in texts], "doc_id long, text string, runs string, collapsed string")
     found = {r["doc_id"]: r for r in runs.periodic_runs(docs).collect()}
     spans = {k: [tuple(run) for run in r["runs"]] for k, r in found.items()}
