@@ -6,7 +6,7 @@ the window's columns then sums the counts of all shorter phrases, down to single
 words and the number of words in the language.
 
 Most windows can't matter: a phrase is at most as frequent as the rarest pair in
-it. Pairs are counted first, and windows end where a rare pair begins.
+it. Words and pairs are counted first, and windows end where a rare pair begins.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ _TOGETHER = 1 << 22
 #: Signs and line breaks that no phrase crosses.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = _BREAKS[:1]
-#: Bits that remember which pairs are frequent, sent to every executor (8 MB). Pairs that share
-#: a bit with a frequent one make windows longer than needed, not counts wrong.
-_BITS = 1 << 26
+#: Words and pairs are counted by a key of 32 bits, in 1024 ranges of keys; 64 neighbouring keys share
+#: a bit that tells whether one is frequent. Sharing makes windows longer than needed, not counts wrong.
+_RANGES, _LOW, _SHARED = 1 << 10, 22, 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,64 +53,107 @@ def word_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
                 yield lang, list(numbers), codes[codes != 1]
 
 
-def _pair_keys(lang: str, words: list[bytes], codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word and the one after it; 0 where a break parts them."""
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[codes]
-    keys = (hashes[:-1] * _MIX ^ hashes[1:]) * _MIX
-    keys ^= keys >> np.uint64(29)
-    keys[(codes[:-1] == 0) | (codes[1:] == 0)] = 0
-    return keys
+    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(hashes: np.ndarray, after: np.ndarray | None = None) -> np.ndarray:
+    """A number of 32 bits for each word, or for each word with the one after it."""
+    mixed = (hashes * _MIX if after is None else (hashes * _MIX ^ after) + np.uint64(1)) * _MIX
+    return (mixed >> np.uint64(32)).astype(np.uint32)
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the words and pairs of each stretch of text occur, by key; one row for each range of keys."""
+    edges = np.arange(_RANGES + 1, dtype=np.uint64) << np.uint64(_LOW)
     for lang, words, codes in word_stream(batches):
-        keys, n = np.unique(_pair_keys(lang, words, codes), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-
-def frequent_pairs(texts: DataFrame, least_count: int) -> np.ndarray:
-    """A bit for each pair hash that may occur ``least_count`` times, as 64-bit words."""
-    counts = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    words = (
-        counts.where((F.col("n") >= least_count) & (F.col("pair") != 0))
-        .groupBy(F.expr(f"cast(pmod(pair, {_BITS}) div 64 as int)").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(pair, 64) as int)))").alias("bits"))
-        .toPandas()
-    )
-    out = np.zeros(_BITS // 64, np.uint64)
-    out[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+        hashes = _hashes(lang, words)
+        paired = (codes[:-1] > 0) & (codes[1:] > 0)
+        pairs = np.unique(_keys(hashes[codes[:-1][paired]], hashes[codes[1:][paired]]), return_counts=True)
+        single = _keys(hashes), np.bincount(codes, minlength=len(words))
+        key, n = (np.concatenate(both) for both in zip(pairs, single, strict=True))
+        order = np.argsort(key, kind="stable")
+        key, n = key[order], n[order].astype(np.uint32)
+        cuts = np.searchsorted(key, edges).tolist()
+        filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in filled], pa.int32()),
+                                          *(pa.array([c[a:b].tobytes() for _, a, b in filled], pa.binary()) for c in (key, n))],
+                                         ["range", "keys", "counts"])
+
+
+def _add_up(least_count: int) -> Callable:
+    """For each range of keys, a bit for every few neighbouring keys, set if one of them is frequent."""
+
+    def bits(part: int, sums: np.ndarray) -> pa.RecordBatch:
+        frequent = np.zeros(len(sums) // _SHARED, bool)
+        frequent[np.flatnonzero(sums >= least_count) // _SHARED] = True
+        packed = np.packbits(frequent, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["range", "bits"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sums = None, np.zeros(1 << _LOW, np.float32)  # never overflows, and exact where it matters
+        for batch in batches:
+            for here, keys, counts in zip(batch[0].to_pylist(), batch[1], batch[2], strict=True):
+                if part is not None and here != part:
+                    yield bits(part, sums)
+                    sums[:] = 0
+                part = here
+                low = np.frombuffer(keys.as_buffer(), np.uint32) & np.uint32((1 << _LOW) - 1)
+                np.add.at(sums, low, np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float32))
+        if part is not None:
+            yield bits(part, sums)
+
+    return add
+
+
+def frequent_keys(texts: DataFrame, least_count: int) -> np.ndarray:
+    """Which words and pairs may occur ``least_count`` times: a bit for every few keys, 8 MB at any size of the corpus."""
+    counts = texts.mapInArrow(_count_keys, "range int, keys binary, counts binary")
+    # A fixed number of tasks: by size alone Spark would merge them, but each range costs time however few its rows.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.repartition(tasks, "range").sortWithinPartitions("range")
+    found = dealt.mapInArrow(_add_up(least_count), "range int, bits binary")
+    out = np.zeros((_RANGES, (1 << _LOW) // _SHARED // 8), np.uint8)
+    for row in found.collect():
+        out[row["range"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _frequent(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    spot = keys // np.uint32(_SHARED)
+    return (bits[spot >> np.uint32(3)] >> (spot & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _count_windows(bits, longest: int) -> Callable:
-    """Windows of up to ``longest`` words with their counts; shorter ones end in nulls."""
-    names = [f"w{i}" for i in range(longest)]
+    """Windows of up to ``longest`` words with their counts; shorter ones end in nulls.
+
+    Rare words are counted together, in a window of nulls alone.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in word_stream(batches):
-            spot = _pair_keys(lang, words, codes)
-            spot = np.where(spot == 0, np.int64(-1), np.mod(spot.view(np.int64), _BITS))
-            joined = np.append((bits.value[spot >> 6] >> (spot & 63).astype(np.uint64) & np.uint64(1)).astype(bool) & (spot >= 0), False)
-            columns, on = [codes], np.ones(len(codes), bool)
-            for i in range(1, longest):
-                on = on[:-1] & joined[i - 1:len(joined) - 1] if len(on) > 1 else on[:0]
-                following = np.zeros(len(codes), np.int64)  # 0, the break, pads
-                following[:len(on)] = np.where(on, codes[i:], 0)
-                columns.append(following)
+            hashes, total = _hashes(lang, words), np.count_nonzero(codes)
+            codes = np.where(_frequent(bits.value, _keys(hashes))[codes], codes, 0)
+            joined = (codes[:-1] > 0) & (codes[1:] > 0)
+            joined[joined] = _frequent(bits.value, _keys(hashes[codes[:-1][joined]], hashes[codes[1:][joined]]))
+            joined = np.append(joined, np.zeros(longest, bool))
             rows = np.flatnonzero(codes)
-            key = codes[rows]
-            for column in columns[1:]:
-                wide = column[rows] > 0
-                if not wide.any():
-                    break
-                key = np.unique(key * len(words) + column[rows], return_inverse=True)[1]
+            columns, key, on = [codes[rows]], codes[rows], np.arange(len(rows))
+            for i in range(1, longest):
+                on = on[joined[rows[on] + i - 1]]
+                column = np.zeros(len(rows), np.int64)  # 0 pads
+                column[on] = codes[rows[on] + i]
+                columns.append(column)
+                if len(on):
+                    key = np.unique(key * len(words) + column, return_inverse=True)[1]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             kinds = pa.array(words, pa.binary()).cast(pa.string())
-            picked = [column[rows[first]] for column in columns]
+            picked = [np.append(column[first], 0) for column in columns]
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang), len(n)), *(kinds.take(pa.array(c, mask=c == 0)) for c in picked), pa.array(n)],
-                ["lang", *names, "n"])
+                [pa.repeat(pa.scalar(lang), len(n) + 1), *(kinds.take(pa.array(c, mask=c == 0)) for c in picked),
+                 pa.array(np.append(n, total - len(rows)))],
+                ["lang", *(f"w{i}" for i in range(longest)), "n"])
 
     return count
 
@@ -123,7 +166,7 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
     """
     texts = text_batches(docs).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                                       F.col(text_col).alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least_count))
+    bits = docs.sparkSession.sparkContext.broadcast(frequent_keys(texts, least_count))
     names = [f"w{i}" for i in range(longest)]
     windows = texts.mapInArrow(_count_windows(bits, longest), f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
     counted = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
