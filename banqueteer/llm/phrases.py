@@ -169,11 +169,10 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
     bits = docs.sparkSession.sparkContext.broadcast(frequent_keys(texts, least_count))
     names = [f"w{i}" for i in range(longest)]
     windows = texts.mapInArrow(_count_windows(bits, longest), f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
-    counted = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     # Grouping by k columns leaves longest - k low bits set; padded windows have no phrase of that length.
     depth = longest - F.bit_count(F.grouping_id())
     words = F.array_compact(F.array(*names))
-    rolled = counted.rollup("lang", *names).agg(F.sum("n").alias("f"), depth.alias("depth"), F.grouping("lang").alias("all"))
+    rolled = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), depth.alias("depth"), F.grouping("lang").alias("all"))
     return rolled.where("all = 0").select("lang", words.alias("words"), "f", "depth").where(
         (F.size("words") == F.col("depth")) & ((F.col("f") >= least_count) | (F.col("depth") == 0))).drop("depth")
 
