@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from banqueteer.llm import (
     decontamination,
     language,
+    language_model,
     licences,
     packing,
     phrases,
@@ -86,3 +87,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's text is, under a model learned from nine tenths of the ids and under word frequencies."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.learn_language_model(docs.where(_remainder(10) != 0))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
