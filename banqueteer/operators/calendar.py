@@ -100,12 +100,16 @@ def touched_months(before: DataFrame, after: DataFrame, changes: DataFrame) -> D
 
 
 def refresh_months(events: DataFrame, hotels: DataFrame, months: DataFrame) -> DataFrame:
-    """The calendar of some hotel-months only; other days are left out before the merge."""
-    days = expand_event_days(events_of_known_hotels(events, hotels))
-    wanted = days.withColumn("month", F.trunc("event_date", "month")).join(months, ["hotel_id", "month"], "left_semi")
-    fresh = rollup_calendar(wanted)
-    return fresh.select("hotel_id", F.trunc("event_date", "month").alias("month"),
-                        *[c for c in CALENDAR_COLUMNS if c != "hotel_id"])
+    """The calendar of some hotel-months only.
+
+    Events are first cut into the months they cover; only wanted months are expanded to days.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    covered = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
+    parts = events_of_known_hotels(events, hotels).filter(start <= end).withColumn("month", F.explode(covered))
+    inside = parts.join(months, ["hotel_id", "month"], "left_semi").withColumns(
+        {"start_date": F.greatest(start, "month"), "end_date": F.least(end, F.last_day("month"))})
+    return rollup_calendar(expand_event_days(inside))
 
 
 def paired_adjustments(days: DataFrame) -> DataFrame:

@@ -136,6 +136,14 @@ def hall_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocate_halls(quotes.latest_requests(t.booking_requests), t.hotels, t.halls)
 
 
+def room_reseating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plan for each hotel day that seats as many confirmed requests as its rooms allow, with the fewest moves."""
+    t = Tables(spark, data_dir)
+    requests = cut_lineage(quotes.latest_requests(t.booking_requests).filter(F.col("outcome") == "confirmed"))
+    seated = allocation.allocate_halls(requests, t.hotels, t.halls)
+    return allocation.reseat_halls(requests, t.hotels, t.halls, seated)
+
+
 def alternate_date_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three near dates with a free hall for open requests whose own date is full or closed."""
     q = QuoteInputs.of(spark, data_dir)

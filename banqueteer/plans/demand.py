@@ -20,7 +20,9 @@ from banqueteer.config import (
     PRIORITY_HI,
     PRIORITY_LO,
 )
-from banqueteer.operators import audits, calendar, events, intervals, staging
+from banqueteer.operators import audits, calendar, events, intervals, staging, suggestions
+from banqueteer.schemas import CALENDAR_COLUMNS
+from banqueteer.sources import calendar_store
 from banqueteer.sources.sinks import cut_lineage, new_location, write_outputs
 from banqueteer.sources.tables import Tables
 
@@ -77,6 +79,13 @@ def unresolved_hotels(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_outputs(spark, "unresolved", {"quarantine_unresolved": rows}, out_dir)["quarantine_unresolved"]
 
 
+def hotel_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely hotels for each import row whose hotel can't be resolved, for the person who corrects the file."""
+    t = Tables(spark, data_dir)
+    rows = events.unresolved_hotels(events.clean_staging(t.demand_staging), t.hotels)
+    return suggestions.suggest_hotels(cut_lineage(rows), events.classified_events(t.demand_staging, t.hotels), t.hotels)
+
+
 def staging_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event keys repeated inside one import batch."""
     t = Tables(spark, data_dir)
@@ -154,12 +163,23 @@ def demand_calendar_refresh(spark: SparkSession, data_dir: str, max_span_days: i
     return _stored_calendar(spark, cal, out_dir)
 
 
-def calendar_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar days of the hotel-months that the import touched, rebuilt from the new events."""
+def calendar_partition_refresh(spark: SparkSession, data_dir: str, calendar_dir: str | None = None) -> DataFrame:
+    """Bring the stored calendar up to date with an import, rewriting only the hotel-months it touched.
+
+    ``calendar_dir`` holds the calendar as it was stored before the import; without
+    it, one is first built from the events table in the shared working space.
+    Returns the days of the touched hotel-months as they are stored now.
+    """
     t = Tables(spark, data_dir)
     after = cut_lineage(import_plan(spark, data_dir).events)
-    months = calendar.touched_months(t.demand_events, after, events.change_log(t.demand_events, after))
-    return calendar.refresh_months(after, t.hotels, months)
+    months = cut_lineage(calendar.touched_months(t.demand_events, after, events.change_log(t.demand_events, after)))
+    months = calendar.events_of_known_hotels(months, t.hotels)
+    if calendar_dir is None:
+        calendar_dir = calendar_store.create_calendar(
+            calendar.refresh_calendar(t.demand_events, t.hotels), new_location(spark, "calendar"))
+    calendar_store.replace_months(spark, calendar_dir, months, calendar.refresh_months(after, t.hotels, months))
+    stored = calendar_store.read_calendar(spark, calendar_dir).join(months, ["hotel_id", "month"], "left_semi")
+    return stored.select("hotel_id", "month", *[c for c in CALENDAR_COLUMNS if c != "hotel_id"])
 
 
 def event_days(spark: SparkSession, data_dir: str) -> DataFrame:

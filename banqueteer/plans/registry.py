@@ -17,6 +17,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "priority_parse_anomalies": demand.priority_parse_anomalies,
     "staging_classified_events": demand.staging_classified_events,
     "unresolved_hotels": demand.unresolved_hotels,
+    "hotel_suggestions": demand.hotel_suggestions,
     "staging_duplicate_keys": demand.staging_duplicate_keys,
     "tier_rule_differences": demand.tier_rule_differences,
     "demand_events_import": demand.demand_events_import,
@@ -28,6 +29,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "requotes_after_import": booking.requotes_after_import,
     "request_tier_at_receipt": booking.request_tier_at_receipt,
     "hall_day_allocation": booking.hall_day_allocation,
+    "room_reseating": booking.room_reseating,
     "alternate_date_offers": booking.alternate_date_offers,
     "booking_proposals": booking.booking_proposals,
     "demand_calendar_refresh": demand.demand_calendar_refresh,

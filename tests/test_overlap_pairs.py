@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -51,5 +52,6 @@ def test_pairs_of_a_busy_hotel_spread_over_tasks(spark):
 def test_span_limit_fails_instead_of_cutting(spark):
     long = spark.createDataFrame([(1, 7, dt.date(2026, 1, 1), dt.date(2066, 1, 1), "e")], SCHEMA)
     assert overlap_pairs(long).count() == 0
-    with pytest.raises(PySparkException, match="event 7 spans more than 3660 days"):
+    # Where several tasks fail at once, Spark hands the error on in its Java form.
+    with pytest.raises((PySparkException, Py4JJavaError), match="event 7 spans more than 3660 days"):
         overlap_pairs(long, max_span_days=3_660).collect()
