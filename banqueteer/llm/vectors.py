@@ -56,6 +56,15 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _placeable(vectors: pd.Series, width: int) -> np.ndarray:
+    """Unit vectors of any length, cut or filled up to ``width``; this never moves two of one length further apart."""
+    out, lengths = np.zeros((len(vectors), width)), vectors.map(len).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        out[rows, :length] = _unit(vectors.iloc[rows])[:, :width]
+    return out
+
+
 def _first_shared(a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
     """Whether ``leaf`` is the smallest leaf that both rows of each pair fall into; -1 fills a row's end."""
     earlier = (a[:, :, None] == b[:, None, :]) & ((a >= 0) & (a < leaf))[:, :, None]
@@ -111,12 +120,13 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     label is compared in blocks of that size, each pair of blocks in its own task.
     Equal vectors are compared once and count as many as they are.
 
-    Vectors that are null, zero, of another length than most, or hold a null or
-    non-finite component link with nothing, as do those without a label or id.
+    Vectors of different lengths are never compared. Those that are null, zero, or
+    hold a null or non-finite component link with nothing, as do those without a
+    label or id.
     Rows that repeat a vec_id count as one vector each. An empty table gives no rows.
     """
-    table = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"),
-                        F.col(label_col).cast("string").alias("label"))
+    kind = F.concat(F.size(vector_col).cast("string"), F.lit(" "), F.col(label_col).cast("string"))
+    table = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), kind.alias("label"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = table.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
                          & finite & F.exists("vector", lambda x: x != 0))
@@ -126,7 +136,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
                          F.lit(True).alias("kept"))
     if usual is None:
         return alone
-    usable = usable.where(F.size("vector") == usual["size"])
+    width = usual["size"]
     distinct = stored(
         usable.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     total = distinct.count()
@@ -136,13 +146,13 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     random, forest = np.random.default_rng(seed), []
     for _ in range(trees):
         forest.append(Tree(spill))
-        forest[-1].grow(_unit(sample["vector"]), leaf_size / largest * len(sample) / total, random)
+        forest[-1].grow(_placeable(sample["vector"], width), leaf_size / largest * len(sample) / total, random)
 
     @F.pandas_udf("array<long>")
     def leaves(vectors: pd.Series) -> pd.Series:
         found: list[list[int]] = [[] for _ in range(len(vectors))]
         if len(vectors):
-            unit = _unit(vectors)
+            unit = _placeable(vectors, width)
             for number, tree in enumerate(forest):
                 for leaf, members in tree.leaves(unit):
                     for row in members:

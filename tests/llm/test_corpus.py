@@ -308,3 +308,12 @@ def test_vector_links_equal_all_pairs(spark):
         found = rows_of(vectors.near_duplicate_vectors(table, leaf_size=leaf_size, trees=8, spill=0.08), "vec_id")
         assert found == want + [(i, 0, i, True) for i in range(200, 206)]
     assert vectors.near_duplicate_vectors(empty(table)).count() == 0
+
+
+def test_vectors_of_every_length_link(spark):
+    """Links stay within a length, also for vectors longer or shorter than most."""
+    rows = [[1.0, i / 50] for i in range(0, 200, 20)] + [[1.0, 2.0, 3.0], [2.0, 4.0, 6.01], [1.0], [5.0], [1.0, 0.0, 0.0]]
+    table = spark.createDataFrame([(i, r, "a") for i, r in enumerate(rows)], "vec_id long, embedding array<double>, label string")
+    for leaf_size in (1_000, 2):
+        found = {r[0]: r[1:] for r in rows_of(vectors.near_duplicate_vectors(table, leaf_size=leaf_size), "vec_id")}
+        assert [found[i] for i in range(10, 15)] == [(1, 10, True), (1, 10, False), (1, 12, True), (1, 12, False), (0, 14, True)]
