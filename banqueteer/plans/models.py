@@ -9,10 +9,12 @@ from banqueteer.sources.sinks import new_location, write_table
 from banqueteer.sources.tables import Tables
 
 
-def request_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmation probability of every open request, from a model of the closed ones."""
-    t = Tables(spark, data_dir)
-    return outcome.score_open_requests(t.booking_requests, t.hotels)
+def request_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Confirmation probability of every open request, from a model of the closed ones.
+
+    The scores are written together with a report of the model's held-out quality.
+    """
+    return spark.read.parquet(outcome_model_run(spark, data_dir, out_dir)["scored_path"])
 
 
 def outcome_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
@@ -21,5 +23,6 @@ def outcome_model_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_location(spark, "outcome-model")
     scored = outcome.score_open_requests(t.booking_requests, t.hotels)
     write_table(scored, f"{out_dir}/scored_open_requests")
-    return {"scored_path": f"{out_dir}/scored_open_requests",
-            "holdout_auc": outcome.holdout_auc(t.booking_requests, t.hotels)}
+    auc = outcome.holdout_auc(t.booking_requests, t.hotels)
+    write_table(spark.createDataFrame([(auc,)], "holdout_auc double"), f"{out_dir}/model_report")
+    return {"scored_path": f"{out_dir}/scored_open_requests", "holdout_auc": auc}
