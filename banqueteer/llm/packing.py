@@ -28,15 +28,17 @@ class _Stock:
         for length, n in counts.items():
             self.left[length] = n
 
-    def filling(self, gap: int) -> tuple[int, ...] | None:
-        """One, two or three available lengths that sum to ``gap``; the longest ones first."""
+    def filling(self, gap: int, most: int) -> tuple[int, ...] | None:
+        """At most ``most`` (one to three) available lengths that sum to ``gap``.
+
+        Even ones are preferred, as short pieces can still fill small gaps later.
+        """
         if self.left[gap]:
             return (gap,)
-        if pair := self._pair(gap, self.left):
+        if most > 1 and (pair := self._pair(gap, self.left)):
             return pair
-        for first in np.flatnonzero(self.left[:gap])[::-1]:
-            if 3 * first < gap:
-                break
+        lengths = np.flatnonzero(self.left[:gap])
+        for first in lengths[3 * lengths >= gap] if most > 2 else ():
             rest = self.left.copy()
             rest[first] -= 1
             if pair := self._pair(gap - first, rest):
@@ -47,7 +49,7 @@ class _Stock:
     def _pair(gap: int, left: np.ndarray) -> tuple[int, int] | None:
         low = np.arange(1, gap // 2 + 1)
         fits = (left[low] > 0) & (left[gap - low] > (low * 2 == gap))
-        return (gap - int(low[fits][0]), int(low[fits][0])) if fits.any() else None
+        return (gap - int(low[fits][-1]), int(low[fits][-1])) if fits.any() else None
 
     def take(self, lengths: list[int]) -> int:
         """Use up ``lengths`` together as often as the stock allows; returns how often."""
@@ -57,37 +59,58 @@ class _Stock:
         return times
 
 
-def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
-    """Which lengths share a sequence of ``size`` and how many such sequences there are.
-
-    From the longest length down, gaps that one, two or three available pieces
-    fill exactly are filled first. What has no exact complement is packed best
-    fit: the longest piece that fits goes in until none does. The work depends
-    on the number of distinct lengths, at most ``size``, not on the pieces.
-    """
-    stock, plan = _Stock(counts, size), []
+def _exact_fits(stock: _Stock, size: int, most: int) -> list[tuple[list[int], int]]:
+    """Use up pieces that fill a sequence together with at most ``most`` others, from the longest down."""
+    plan = []
     for longest in range(size, 0, -1):
         while stock.left[longest]:
             stock.left[longest] -= 1
-            rest = stock.filling(size - longest) if longest < size else ()
+            rest = stock.filling(size - longest, most) if longest < size else ()
             stock.left[longest] += 1
             if rest is None:
                 break
             plan.append(([longest, *rest], stock.take([longest, *rest])))
-    while stock.left.any():
-        chosen, gap = [], size
-        before = stock.left.copy()
-        while gap and (fits := np.flatnonzero(stock.left[:gap + 1])).size:
-            more = (chosen and stock.filling(gap)) or (int(fits[-1]),)
-            for length in more:
-                stock.left[length] -= 1
-            chosen += more
-            gap -= sum(more)
-        stock.left = before
-        plan.append((chosen, stock.take(chosen)))
     return plan
 
 
+def _best_fits(stock: _Stock, size: int) -> list[tuple[list[int], int]]:
+    """Put each piece, from the longest down, where it leaves the smallest gap; equal sequences are filled together."""
+    open_: dict[int, list[tuple[list[int], int]]] = {}
+    for length in np.flatnonzero(stock.left)[::-1].tolist():
+        n = int(stock.left[length])
+        while n:
+            gap = min((g for g in open_ if g >= length), default=size)
+            lengths, times = open_[gap].pop() if gap in open_ else ([], n)
+            each = min(gap // length, n)
+            filled = min(times, n // each)
+            for group, left_gap, count in ((lengths, gap, times - filled if lengths else 0),
+                                           (lengths + [length] * each, gap - each * length, filled)):
+                if count:
+                    open_.setdefault(left_gap, []).append((group, count))
+            if not open_.get(gap, True):
+                del open_[gap]
+            n -= filled * each
+    return [group for groups in open_.values() for group in groups]
+
+
+def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
+    """Which lengths share a sequence of ``size`` and how many such sequences there are.
+
+    Gaps that available pieces fill exactly are filled first, the rest is packed
+    best fit. Filling gaps with pairs and triples can use up short pieces that
+    later gaps need, so plans with up to three, two, one and no such complements
+    are drawn up and the shortest is kept; it is never longer than best fit alone.
+    The work depends on the number of distinct lengths, at most ``size``, not on
+    the pieces.
+    """
+    plans = []
+    for most in (3, 2, 1, 0):
+        stock = _Stock(counts, size)
+        exact = _exact_fits(stock, size, most) if most else []
+        plans.append(exact + _best_fits(stock, size))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
 def _placing(plan: list[tuple[list[int], int]]):
     """A lookup from (length, rank among the pieces of that length) to a sequence and an offset in it."""
     used: dict[int, int] = {}
@@ -144,8 +167,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut; all their pieces but the first are full.
 
     The driver sees the number of pieces of each length, at most ``size``
-    figures. It matches lengths that fill a sequence exactly; each piece then
-    finds its place by its length and its rank within that length. Ranks come
+    figures, and plans with them; each piece then finds its place by its length
+    and its rank within that length. Ranks come
     from counts per task, so a length that many documents share isn't sorted.
 
     A null or empty text is a document of ``end_id`` alone. Null and repeated

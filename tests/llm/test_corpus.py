@@ -5,6 +5,7 @@ All texts, labels and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import zlib
@@ -172,6 +173,25 @@ def test_plan_uses_the_stock_and_fills_sequences():
     assert sum(times for _, times in plan) <= 1.02 * least + 1
 
 
+def best_fit_decreasing(counts: Counter, size: int) -> int:
+    gaps: list[int] = []
+    for length in sorted(counts.elements(), reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        bisect.insort(gaps, (gaps.pop(at) if at < len(gaps) else size) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_plans_are_never_longer_than_best_fit(seed):
+    rng = random.Random(seed)
+    size = rng.choice([8, 100, 1024])
+    counts = Counter(min(size, max(1, int(rng.lognormvariate(rng.uniform(1, 7), 1)))) for _ in range(rng.choice([1, 40, 3_000])))
+    plan = packing.plan_sequences(dict(counts), size)
+    assert sum((Counter({k: n * times for k, n in Counter(lengths).items()}) for lengths, times in plan), Counter()) == counts
+    assert all(sum(lengths) <= size for lengths, _ in plan)
+    assert sum(times for _, times in plan) <= best_fit_decreasing(counts, size)
+
+
 def test_token_files_round_trip(docs, spark, tmp_path):
     folder = str(tmp_path / "tokens")
     files = token_files.write_token_files(docs, folder, length=64)
