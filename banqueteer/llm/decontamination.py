@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 #: Five words that must agree, by their places; the words between them may differ.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
-#: Benchmark seeds that are sent to every executor at most; each takes about 50 bytes.
-_MOST_SENT = 2_000_000
+#: The same for items too short for these: three words, which find any one replaced word of five to eight.
+SHORT_SEEDS = ((0, 1, 2), (0, 1, 3))
+#: Bytes of benchmark seeds and items that are sent to every executor at most.
+MOST_SENT = 128 << 20
 
 
 def word_hashes(text: Column) -> Column:
@@ -24,15 +26,15 @@ def _seeded(rows: DataFrame, words: str, place: str, seeds: tuple[tuple[int, ...
     shifted = [F.slice(words, F.lit(i + 1), F.greatest(n - i, F.lit(0))).alias(f"w{i}") for i in range(span)]
     at = rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias(place, "near"))
     keys = [
-        F.when(F.col(f"near.w{max(seed)}").isNotNull(), F.xxhash64(F.lit(i), *(F.col(f"near.w{j}") for j in seed)))
-        for i, seed in enumerate(seeds)
+        F.when(F.col(f"near.w{max(seed)}").isNotNull(), F.xxhash64(F.lit(str(seed)), *(F.col(f"near.w{j}") for j in seed)))
+        for seed in seeds
     ]
     return at.select(*rows.columns, place, F.explode(F.array(*keys)).alias("seed")).where("seed is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", least_share: float = 0.8,
-               seeds: tuple[tuple[int, ...], ...] = SEEDS) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", least_share: float = 0.8, least_words: int = 3,
+               seeds: tuple[tuple[int, ...], ...] = SEEDS, most_sent: int = MOST_SENT) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``least_share`` of the words in place.
 
     Every place of every text is hashed under each seed; equal hashes line a
@@ -41,16 +43,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     different alignments add up, which bridges added and missing words. Returns
     ``doc_id``, ``item_id``, ``n_equal`` (words of the item found) and ``share``.
 
-    Null and empty texts match nothing, nor do items of fewer than five words.
-    Rows that repeat an id count as one document or item. Null ids are reported
-    as such.
+    Items no longer than the seeds reach (eight words) have seeds of their own.
+    They must be found at one alignment, as their few words are common.
+
+    A benchmark of up to ``most_sent`` bytes goes to every executor, and documents
+    aren't shuffled. Beyond that, seeds are joined by shuffles without the texts,
+    which follow to the hits only.
+
+    Null and empty texts match nothing, nor do items of fewer than ``least_words``
+    words (three or more). Rows that repeat an id count as one document or item.
+    Null ids are reported as such.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text_col)).alias("item"))
-    marks = _seeded(items.where(F.size("item") > 0), "item", "item_at", seeds).select("seed", "item_id", "item", "item_at")
-    if marks.count() <= _MOST_SENT:
-        marks = F.broadcast(marks)
+    reach = max(map(max, seeds)) + 1
+    items = (
+        benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text_col)).alias("item"))
+        .where(F.size("item") >= least_words)
+        .withColumn("item_key", F.xxhash64("item_id", "item"))  # where two items share a key, both are compared
+        .distinct()
+    )
+    short = items.where(F.size("item") <= reach)
+    marks = _seeded(items.where(F.size("item") > reach), "item", "item_at", seeds)
+    if not short.isEmpty():
+        marks = marks.unionByName(_seeded(short, "item", "item_at", SHORT_SEEDS))
+        seeds += SHORT_SEEDS
+    marks = marks.select("seed", "item_key", "item_at")
     texts = docs.select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
-    hits = _seeded(texts, "words", "doc_at", seeds).join(marks, "seed")
+    n_words = items.agg(F.sum(F.size("item"))).first()[0] or 0
+    if n_words * (8 + 50 * len(seeds)) <= most_sent:  # a word takes 8 bytes, each seed at its place about 50
+        hits = _seeded(texts, "words", "doc_at", seeds).join(F.broadcast(marks), "seed").join(F.broadcast(items), "item_key")
+    else:
+        texts = texts.withColumn("text_key", F.xxhash64("doc_id", "words"))
+        places = _seeded(texts, "words", "doc_at", seeds).select("text_key", "doc_at", "seed")
+        hits = places.join(marks, "seed").join(items, "item_key").join(texts, "text_key")
     begin = F.col("doc_at") - F.col("item_at")
     equal = F.filter(
         F.sequence(F.lit(0), F.size("item") - 1),
@@ -58,6 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     )
     return (
         hits.select("doc_id", "item_id", F.size("item").alias("size"), equal.alias("equal"))
+        .where((F.col("size") > reach) | (F.size("equal") >= least_share * F.col("size")))
         .groupBy("doc_id", "item_id", "size")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("n_equal"))
         .select("doc_id", "item_id", "n_equal", (F.col("n_equal") / F.col("size")).alias("share"))

@@ -234,6 +234,33 @@ def test_leaks_survive_replaced_words_and_spare_clean_texts(spark):
     assert decontamination.find_leaks(empty(table), bench).count() == decontamination.find_leaks(table, empty(bench)).count() == 0
 
 
+@pytest.mark.parametrize("most_sent", [decontamination.MOST_SENT, 0])
+def test_leaks_equal_sliding_every_item_over_every_text(spark, most_sent):
+    """Items of every length from one word on, with up to a quarter of their words replaced, in texts of few words."""
+    rng = random.Random(5)
+    items = [(n, [f"w{rng.randrange(400)}" for _ in range(n)]) for n in range(1, 24)]
+    texts = [(None, []), (500, [])]
+    for key, item in items:
+        for i in range(6):
+            copy = list(item)
+            for at in rng.sample(range(key), min(i, key // 4 + 1)):
+                copy[at] = "replaced"
+            pad = [[f"w{rng.randrange(400)}" for _ in range(rng.randrange(12))] for _ in "ab"]
+            texts.append((key * 10 + i, pad[0] + copy + pad[1]))
+    texts += [texts[-1], (None, items[9][1]), (600, [f"w{rng.randrange(400)}" for _ in range(20_000)])]
+    wanted = set()
+    for doc_id, words_ in texts:
+        for item_id, item in items[2:]:
+            best = max((sum(a == b for a, b in zip(item, words_[at:], strict=False)) for at in range(len(words_))), default=0)
+            if best >= 0.8 * len(item):
+                wanted.add((doc_id, item_id))
+    table = spark.createDataFrame([(d, " ".join(w), "x") for d, w in texts], "doc_id long, text string, item string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in items + items[:5]], "item_id long, text string")
+    found = decontamination.find_leaks(table, bench, most_sent=most_sent).collect()
+    assert len(found) == len({(r["doc_id"], r["item_id"]) for r in found})
+    assert {(r["doc_id"], r["item_id"]) for r in found} == wanted and (None, 10) in wanted
+
+
 def pairs(text: str) -> set:
     found = "".join(c if c.isalnum() else " " for c in text.lower()).split()
     return set(zip(found, found[1:], strict=False))
