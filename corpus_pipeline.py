@@ -30,12 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are one document and leave one row. Rows without a
+    Rows that repeat a doc_id and its text leave one row. Where texts differ under
+    one doc_id, all of them stay if one does, so none is lost. Rows without a
     doc_id stay.
     """
     groups = simhash.near_duplicate_groups(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +46,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Rows without a doc_id stay."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item.
+
+    Documents are told apart by a hash of their text, so those without a doc_id,
+    or with one that others share, are judged by their own text too.
+    """
+    text_hash = F.xxhash64("text")
+    texts = docs.select(text_hash.alias("text_hash"), "text")
+    leaks = decontamination.find_leaks(texts, read_table(spark, data_dir, "benchmark"), id_col="text_hash")
+    return docs.join(leaks.select("doc_id").distinct().toDF("leaking"), text_hash == F.col("leaking"), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
