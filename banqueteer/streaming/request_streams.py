@@ -7,15 +7,17 @@ table is the log reduced to the latest-ingested quote per request_id, which is
 an upsert by request_id that never rewrites old rows.
 
 Intake counts: rows that land more than the lateness limit after they were
-received are dropped. Each micro-batch counts the requests that no earlier one
-has counted, however far apart their copies arrive, and logs what it adds to
-each hour. No hour is held open between micro-batches; the ids counted so far
-are a stored table that each micro-batch joins.
+received are dropped. Spark's keyed state remembers each request, so copies
+count once however far apart they arrive. A micro-batch looks up its own requests
+only and logs what the new ones add to each hour; no hour is held open between
+micro-batches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 from banqueteer.config import INTAKE_LATENESS_HOURS
 from banqueteer.operators import calendar, quotes
 from banqueteer.schemas import BOOKING_REQUESTS
-from banqueteer.sources.sinks import cut_lineage, write_table
+from banqueteer.sources.sinks import write_table
 from banqueteer.streaming.state import VersionedState
 
-#: The request ids that micro-batches have counted.
-_COUNTED = "request_id long, epoch long"
+#: Keyed state on disk, of which a checkpoint stores the changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _requests_stream(spark: SparkSession, source_dir: str, file_glob: str,
@@ -90,16 +96,21 @@ def current_quotes(spark: SparkSession, state: VersionedState) -> DataFrame:
 
 
 def first_copies(requests: DataFrame, hotels: DataFrame, hours: int = INTAKE_LATENESS_HOURS) -> DataFrame:
-    """One row per request that landed in time for a known hotel: the copy that landed first.
+    """Per request that landed in time for a known hotel: the copy that landed first, and whether all came at once.
 
     Copies that landed together are told apart by the time of receipt, then the
-    hotel code, then the guests, with unknown numbers last.
+    hotel code, then the guests, with unknown numbers last. In a stream,
+    ``current_timestamp`` is the time of the micro-batch, also when it is repeated,
+    so ``is_new`` marks the requests that no earlier micro-batch has seen.
     """
     codes = hotels.select(F.col("code").alias("hotel_code"))
-    counted = quotes.intake_filter(requests, hours).join(codes, "hotel_code", "left_semi")
+    counted = quotes.intake_filter(requests, hours).join(codes, "hotel_code", "left_semi").withColumn("batch", F.current_timestamp())
     first = F.min(F.struct("ingested_at", "received_at", "hotel_code", F.col("pax").isNull().alias("no_pax"), "pax"))
-    return counted.groupBy("request_id").agg(first.alias("first")).select(
-        "request_id", "first.hotel_code", "first.received_at", "first.pax")
+    return (
+        counted.groupBy("request_id")
+        .agg(first.alias("first"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .select("request_id", "first.hotel_code", "first.received_at", "first.pax", "is_new")
+    )
 
 
 def hourly_counts(copies: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -110,30 +121,44 @@ def hourly_counts(copies: DataFrame, hotels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("pax"), F.lit(0)).cast("bigint").alias("pax"))
 
 
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings for a query that starts inside the block; a running query keeps its own copy."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_intake_stream(spark: SparkSession, source_dir: str, file_glob: str, hotels: DataFrame,
                       state_root: str, max_files_per_trigger: int | None = None) -> VersionedState:
-    """Count every request file available now; files are expected to land in order of ``ingested_at``."""
+    """Count every request file available now; resume from ``state_root`` after a stop.
+
+    Files are expected to land in order of ``ingested_at``.
+    """
     state = VersionedState(spark, state_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.is_committed(epoch):
-            return
-        copies = first_copies(batch, hotels)
-        counted = state.log("counted", _COUNTED)
-        if counted is not None:  # a stopped try of this epoch may have left ids behind
-            copies = copies.join(counted.filter(F.col("epoch") < epoch), "request_id", "left_anti")
-        copies = cut_lineage(copies)
-        copies.select("request_id").write.mode("overwrite").parquet(state.path("counted", epoch))
-        write_table(hourly_counts(copies, hotels), state.path("counts_log", epoch), mode="overwrite")
+        # A repeated epoch runs again in full, as keyed state moves on with it, and writes the same rows.
+        hourly_counts(batch.where("is_new"), hotels).write.mode("overwrite").parquet(state.path("counts_log", epoch))
         state.commit(epoch, [])
 
-    query = (
-        _requests_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", os.path.join(state_root, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    copies = first_copies(_requests_stream(spark, source_dir, file_glob, max_files_per_trigger), hotels)
+    with _settings(spark, _STATE_STORE):
+        query = (
+            copies.writeStream.foreachBatch(apply)
+            .outputMode("update")
+            .option("checkpointLocation", os.path.join(state_root, "_checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return state
 

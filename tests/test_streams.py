@@ -63,6 +63,23 @@ def test_intake_counts_survive_a_stop_between_copies(spark, data_root):
     assert_same_rows(request_streams.current_counts(spark, st), duck_table(duck_views(path), INTAKE), "two runs")
 
 
+def test_an_intake_micro_batch_reads_its_own_rows_only(spark, sf0001):
+    """A repeat of the last micro-batch, as after a crash, changes nothing; later ones log only what they add."""
+    t = Tables(spark, sf0001)
+    src, state = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="intake-state-")
+    _land(t.booking_requests, src, "wave1")
+    st = request_streams.run_intake_stream(spark, src, "*.parquet", t.hotels, state)
+    counts = request_streams.current_counts(spark, st).collect()
+    for name in (f"{st.last_epoch()}", f".{st.last_epoch()}.crc"):  # as if the stream had stopped just before writing these
+        os.rename(os.path.join(state, "_checkpoint", "commits", name), os.path.join(state, f"moved{name}"))
+    st = request_streams.run_intake_stream(spark, src, "*.parquet", t.hotels, state)
+    assert sorted(request_streams.current_counts(spark, st).collect()) == sorted(counts)
+    _land(t.booking_requests.limit(50), src, "wave2")
+    st = request_streams.run_intake_stream(spark, src, "*.parquet", t.hotels, state)
+    assert spark.read.parquet(st.path("counts_log", st.last_epoch())).isEmpty()
+    assert sorted(request_streams.current_counts(spark, st).collect()) == sorted(counts)
+
+
 def test_a_batch_that_lands_in_two_files_is_applied_whole(spark, sf0001):
     t = Tables(spark, sf0001)
     src, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-state-")
