@@ -263,6 +263,35 @@ def option_nutrition(picks: DataFrame, dishes: DataFrame) -> DataFrame:
     )
 
 
+def served_menus(seated: DataFrame, requests: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each seated request with the dishes picked for its room, meal period and package; ``dishes`` is null without any.
+
+    ``picks`` holds one menu option. A menu is a short list, so a request stays one row.
+    """
+    menu = ["hotel_code", "outlet", "meal_period", "package"]
+    dishes = picks.groupBy(*menu, "dish_id").agg(F.count(F.lit(1)).alias("times"))
+    menus = dishes.groupBy(*menu).agg(F.collect_list(F.struct("dish_id", "times")).alias("dishes"))
+    served = seated.filter(F.col("status") == "seated").select("request_id", "hotel_id", "event_date", "outlet")
+    return served.join(requests.select("request_id", "hotel_code", "meal_period", "package", "pax"), "request_id").join(
+        menus, menu, "left")
+
+
+def kitchen_plan(served: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Portions and grams of each dish per hotel, day and meal period: one portion for every guest and pick.
+
+    A dish without a known weight has null grams. Of several weights the smallest counts.
+    """
+    weights = dishes.groupBy("dish_id").agg(F.min("grammage_g").alias("weight"))
+    return (
+        served.select("hotel_id", "event_date", "meal_period", "pax", F.inline("dishes"))
+        .groupBy("hotel_id", "event_date", "meal_period", "dish_id")
+        .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("pax").cast("bigint") * F.col("times")).alias("portions"))
+        .join(weights, "dish_id", "left")
+        .select("hotel_id", "event_date", "meal_period", "dish_id", "events", "portions",
+                (F.col("portions") * F.col("weight")).cast("bigint").alias("grams"))
+    )
+
+
 # ---------------------------------------------------------------- loading
 
 def _metric(df: DataFrame, table: str, name: str) -> DataFrame:

@@ -144,6 +144,24 @@ def room_reseating(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.reseat_halls(requests, t.hotels, t.halls, seated)
 
 
+def kitchen_day_plan(spark: SparkSession, data_dir: str, option: str = "A", out_dir: str | None = None) -> DataFrame:
+    """How much of every dish each hotel's kitchen prepares per day for its confirmed, seated events.
+
+    Every event is served one menu option. Writes the plan and, as a report, the
+    seated requests that have no menu.
+    """
+    t = Tables(spark, data_dir)
+    requests = cut_lineage(quotes.latest_requests(t.booking_requests).filter(F.col("outcome") == "confirmed"))
+    seated = allocation.allocate_halls(requests, t.hotels, t.halls)
+    picks = menus.compose_options(t.menu_catalog, t.package_constructs, t.menu_items, t.dishes_master,
+                                  options=ord(option) - ord("A") + 1).filter(F.col("option") == option)
+    served = cut_lineage(menus.served_menus(seated, requests, picks))
+    without = served.filter(F.col("dishes").isNull()).select(
+        "request_id", "hotel_id", "event_date", "outlet", "meal_period", "package")
+    outputs = {"kitchen_plan": menus.kitchen_plan(served, t.dishes_master), "without_menu": without}
+    return write_outputs(spark, "kitchen-plan", outputs, out_dir)["kitchen_plan"]
+
+
 def alternate_date_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three near dates with a free hall for open requests whose own date is full or closed."""
     q = QuoteInputs.of(spark, data_dir)

@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "request_tier_at_receipt": booking.request_tier_at_receipt,
     "hall_day_allocation": booking.hall_day_allocation,
     "room_reseating": booking.room_reseating,
+    "kitchen_day_plan": booking.kitchen_day_plan,
     "alternate_date_offers": booking.alternate_date_offers,
     "booking_proposals": booking.booking_proposals,
     "demand_calendar_refresh": demand.demand_calendar_refresh,
