@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from banqueteer.operators import calendar, events, staging
 from banqueteer.schemas import DEMAND_CALENDAR, DEMAND_EVENTS, DEMAND_STAGING
 from banqueteer.sources.sinks import cut_lineage, write_table
+from banqueteer.sources.tables import stream_table
 from banqueteer.streaming.state import (
     VersionedState,
     batch_ids,
@@ -110,10 +111,7 @@ def run_staging_stream(spark: SparkSession, source_dir: str, file_glob: str,
                        buckets: int = BUCKETS) -> VersionedState:
     """Consume every staging file available now; resume from ``state_root`` after a stop."""
     state = VersionedState(spark, state_root)
-    reader = spark.readStream.schema(DEMAND_STAGING).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_dir)
+    rows = stream_table(spark, source_dir, file_glob, DEMAND_STAGING, max_files_per_trigger)
     query = (
         rows.writeStream.foreachBatch(
             lambda df, epoch: write_table(df, state.path("landed", epoch), mode="overwrite") and None)
