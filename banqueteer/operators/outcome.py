@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from banqueteer.config import OUTCOME_HOLDOUT_FROM
 from banqueteer.operators import quotes
+from banqueteer.sources.sinks import cut_lineage
 
 FLAGSHIP_CODE = "BGL1"
 FEATURES = ("log_days", "days_missing", "days_negative", "discount", "discount_missing",
@@ -66,7 +67,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def holdout_auc(requests: DataFrame, hotels: DataFrame,
                 split: dt.date = OUTCOME_HOLDOUT_FROM) -> float:
     """Area under the ROC curve on labelled requests received from ``split`` on."""
-    f = features(requests, hotels).filter(F.col("label").isNotNull())
+    return features_auc(cut_lineage(features(requests, hotels)), split)
+
+
+def features_auc(rows: DataFrame, split: dt.date = OUTCOME_HOLDOUT_FROM) -> float:
+    """``holdout_auc`` of what ``features`` returns. Training reads it many times, so it should be stored."""
+    f = rows.filter(F.col("label").isNotNull())
     cut = F.lit(split).cast("timestamp")
     model = fit(f.filter(F.col("received_at") < cut))
     scored = score(model, f.filter(F.col("received_at") >= cut))
@@ -75,8 +81,7 @@ def holdout_auc(requests: DataFrame, hotels: DataFrame,
     return ev.evaluate(scored)
 
 
-def score_open_requests(requests: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Train on every labelled request and score the open ones."""
-    f = features(requests, hotels)
+def score_open_requests(f: DataFrame) -> DataFrame:
+    """Train on every labelled request and score the open ones; takes what ``features`` returns, stored."""
     model = fit(f.filter(F.col("label").isNotNull()))
     return score(model, f.filter(F.col("outcome").isNull())).select("request_id", "p_confirmed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banqueteer.operators import outcome
-from banqueteer.sources.sinks import new_location, write_table
+from banqueteer.sources.sinks import cut_lineage, new_location, write_table
 from banqueteer.sources.tables import Tables
 
 
@@ -21,8 +21,9 @@ def outcome_model_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the scored open requests and report the held-out area under the ROC curve."""
     t = Tables(spark, data_dir)
     out_dir = out_dir or new_location(spark, "outcome-model")
-    scored = outcome.score_open_requests(t.booking_requests, t.hotels)
+    rows = cut_lineage(outcome.features(t.booking_requests, t.hotels))
+    scored = outcome.score_open_requests(rows)
     write_table(scored, f"{out_dir}/scored_open_requests")
-    auc = outcome.holdout_auc(t.booking_requests, t.hotels)
+    auc = outcome.features_auc(rows)
     write_table(spark.createDataFrame([(auc,)], "holdout_auc double"), f"{out_dir}/model_report")
     return {"scored_path": f"{out_dir}/scored_open_requests", "holdout_auc": auc}

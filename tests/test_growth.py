@@ -39,3 +39,14 @@ def test_unplaceable_requests_are_not_paired_with_halls(spark):
     assert {(r.request_id, r.hotel_id, r.own_max_capacity) for r in found.collect()} == {
         (2, 1, 50), (3, 1, None), (4, 2, 90), (6, 3, 200), (6, 4, None)}
     assert not [line for line in _plan(found).splitlines() if "Join" in line and ">=" in line]
+
+
+def test_outcome_features_are_derived_once(spark, tmp_path, monkeypatch):
+    rows = [{"request_id": i, "pax": 10 + i, "outcome": (None, "confirmed", "lapsed", "confirmed", "lapsed")[i % 5],
+             "received_at": dt.datetime(2026, 5 + i % 4, 1)} for i in range(80)]
+    _requests(spark, rows).write.parquet(f"{tmp_path}/booking_requests.parquet")
+    spark.createDataFrame([(1, "H1", "A", "Town")], HOTELS).write.parquet(f"{tmp_path}/hotels.parquet")
+    calls, derive = [], outcome.features
+    monkeypatch.setattr(outcome, "features", lambda *a: calls.append(a) or derive(*a))
+    assert models.request_outcome_model(spark, str(tmp_path)).count() == 16
+    assert len(calls) == 1
