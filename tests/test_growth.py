@@ -50,3 +50,10 @@ def test_outcome_features_are_derived_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outcome, "features", lambda *a: calls.append(a) or derive(*a))
     assert models.request_outcome_model(spark, str(tmp_path)).count() == 16
     assert len(calls) == 1
+
+
+def test_steps_are_read_back_by_column(spark):
+    step = cut_lineage(spark.range(5).selectExpr("id", "cast(id as string) as text"))
+    kept = step.select("id")
+    assert sorted(r.id for r in kept.collect()) == [0, 1, 2, 3, 4]
+    assert "ReadSchema: struct<id:bigint>" in kept._jdf.queryExecution().executedPlan().toString()
