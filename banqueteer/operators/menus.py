@@ -155,19 +155,24 @@ def slots(catalog: DataFrame, constructs: DataFrame) -> DataFrame:
     return cat.join(quo, ["city", "outlet", "meal_period", "category"])
 
 
-def pools(items: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Available items of active dishes, one row per pool and dish, with a position per diet.
-
-    ``pos`` numbers a dish within its pool and diet label, ``pos_any`` within
-    the whole pool, both by dish_id. A repeated dish keeps its smallest label.
-    """
+def _pool_dishes(items: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Available items of active dishes, one row per pool and dish. A repeated dish keeps its smallest label."""
     active = dishes.filter(F.col("active") == F.lit(True)).select("dish_id").distinct()
-    pool = (
+    return (
         items.filter(F.col("is_available") == F.lit(True))
         .join(active, "dish_id", "left_semi")
         .groupBy(*POOL_KEY, "dish_id")
         .agg(F.min("veg_or_nonveg").alias("label"))
     )
+
+
+def pools(items: DataFrame, dishes: DataFrame) -> DataFrame:
+    """The dishes of each pool with their positions.
+
+    ``pos`` numbers a dish within its pool and diet label, ``pos_any`` within
+    the whole pool, both by dish_id.
+    """
+    pool = _pool_dishes(items, dishes)
     by_label = Window.partitionBy(*POOL_KEY, "label").orderBy("dish_id")
     by_pool = Window.partitionBy(*POOL_KEY).orderBy("dish_id")
     return pool.withColumns({
@@ -221,11 +226,11 @@ def compose_options(catalog: DataFrame, constructs: DataFrame, items: DataFrame,
 
 def pool_shortfalls(catalog: DataFrame, constructs: DataFrame, items: DataFrame,
                     dishes: DataFrame) -> DataFrame:
-    sizes = _sizes(_positions(pools(items, dishes)))
-    wide = sizes.groupBy(*POOL_KEY).agg(
-        F.sum(F.when(F.col("diet") == "Veg", F.col("n"))).alias("_veg"),
-        F.sum(F.when(F.col("diet") == "Non-Veg", F.col("n"))).alias("_nonveg"),
-        F.sum(F.when(F.col("diet") == "Any", F.col("n"))).alias("_any"),
+    # One pass over the pools counts every diet; no dish needs its position here.
+    wide = _pool_dishes(items, dishes).groupBy(*POOL_KEY).agg(
+        F.count_if(F.col("label") == "Veg").alias("_veg"),
+        F.count_if(F.col("label") == "Non-Veg").alias("_nonveg"),
+        F.count(F.lit(1)).alias("_any"),
     )
     s = slots(catalog, constructs).join(wide, list(POOL_KEY), "left")
     veg_av = F.coalesce("_veg", F.lit(0)).cast("bigint")

@@ -57,3 +57,18 @@ def test_steps_are_read_back_by_column(spark):
     kept = step.select("id")
     assert sorted(r.id for r in kept.collect()) == [0, 1, 2, 3, 4]
     assert "ReadSchema: struct<id:bigint>" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shortfalls_count_a_pool_in_one_pass(spark):
+    pool = ("H1", "Lotus", "Evening", "Mains")
+    items = spark.createDataFrame([(*pool, d, v, True) for d, v in (("a", "Veg"), ("b", "Non-Veg"), ("b", "Veg"), ("c", None))],
+                                  ", ".join(f"{c} string" for c in menus.ITEM_COLUMNS[:-1]) + ", is_available boolean")
+    dishes = spark.createDataFrame([(d, True) for d in "abc"], "dish_id string, active boolean")
+    catalog = spark.createDataFrame([(*pool, "Town", 1)], "hotel_code string, outlet string, meal_period string, category string, "
+                                                          "city string, display_order int")
+    quotas = spark.createDataFrame([("Town", *pool[1:3], "Gold", pool[3], 2, 2, 4), ("Town", *pool[1:3], "Silver", pool[3], 0, 0, 5)],
+                                   "city string, outlet string, meal_period string, package string, category string, "
+                                   "veg_count int, nonveg_count int, total_required int")
+    found = menus.pool_shortfalls(catalog, quotas, items, dishes)
+    assert {(r.package, r.veg_available, r.nonveg_available, r.shortfall) for r in found.collect()} == {("Gold", 1, 1, 2), ("Silver", 3, 3, 2)}
+    assert "Union" not in _plan(found)
