@@ -56,6 +56,14 @@ def test_probabilities_of_all_words_sum_to_one(docs):
     assert np.bincount(codes).tolist() == outputs.kinds.tolist()
 
 
+def test_every_word_is_learned_from(docs):
+    learned = docs.select("doc_id", "text")
+    model = lm.learn_language_model(learned, frequent=10, classes=4)
+    train = lm._training(model.outputs, model.network, 0)
+    used = learned.mapInArrow(train, "part int, used long, weights binary").where("part = 0").selectExpr("sum(used)").first()[0]
+    assert used == model.tokens
+
+
 def test_empty_tables(docs):
     nothing = lm.learn_language_model(docs.where("false"))
     found = lm.score_texts(docs, nothing)
