@@ -261,6 +261,21 @@ def test_leaks_equal_sliding_every_item_over_every_text(spark, most_sent):
     assert {(r["doc_id"], r["item_id"]) for r in found} == wanted and (None, 10) in wanted
 
 
+@pytest.mark.parametrize("most_sent", [decontamination.MOST_SENT, 0])
+def test_leaks_do_not_copy_the_text_for_each_hit(spark, most_sent):
+    """A long text may have thousands of hits; what is compared with an item must not hold all its words."""
+    item = words(1, 30)
+    table = spark.createDataFrame([(1, " ".join([item] * 40))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_leaks(table, bench, most_sent=most_sent)
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 30, 1.0)]
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    sides = [node.children().apply(i).output() for i in range(2)]
+    assert "words" not in {side.apply(i).name() for side in sides for i in range(side.size())}
+
+
 def pairs(text: str) -> set:
     found = "".join(c if c.isalnum() else " " for c in text.lower()).split()
     return set(zip(found, found[1:], strict=False))
