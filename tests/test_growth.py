@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from banqueteer import schemas
-from banqueteer.operators import menus, outcome, quotes
+from banqueteer.operators import events, menus, outcome, quotes
 from banqueteer.plans import models
 from banqueteer.sources.sinks import cut_lineage
 
@@ -72,3 +72,17 @@ def test_shortfalls_count_a_pool_in_one_pass(spark):
     found = menus.pool_shortfalls(catalog, quotas, items, dishes)
     assert {(r.package, r.veg_available, r.nonveg_available, r.shortfall) for r in found.collect()} == {("Gold", 1, 1, 2), ("Silver", 3, 3, 2)}
     assert "Union" not in _plan(found)
+
+
+def test_batch_report_counts_rejected_rows_without_a_join(spark):
+    at = dt.datetime(2026, 1, 5)
+    lines = [{"line_no": i, "batch_id": 1 + i // 3, "start_date": day, "end_date": "2026-02-01", "is_blackout": flag}
+             for i, (day, flag) in enumerate([("2026-02-01", None), ("soon", "perhaps"), ("2026-02-30", None), ("2026-02-01", "no"), (None, "yes")])]
+    usual = {"source_file": "a.csv", "loaded_at": at, "hotel_code": "H1", "event_name": "Fair"}
+    staging = spark.createDataFrame([tuple((usual | r | {"event_code": f"E{r['line_no']}"}).get(f) for f in schemas.DEMAND_STAGING.fieldNames())
+                                     for r in lines], schemas.DEMAND_STAGING)
+    hotels = spark.createDataFrame([(1, "H1", "A", "Town")], HOTELS)
+    report = events.batch_report(staging, spark.createDataFrame([], schemas.DEMAND_EVENTS), hotels)
+    assert {(r.batch_id, r.rows_read, r.rows_rejected, r.rows_classified, r.reason) for r in report.collect()} == {
+        (1, 3, 2, 1, None), (2, 2, 0, 2, "null_required")}
+    assert "LeftAnti" not in _plan(report)
