@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from banqueteer.llm import phrases
@@ -65,3 +67,16 @@ def test_scores_beyond_64_bits(spark):
 
 def test_empty_table(docs):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
+
+
+def test_windows_end_where_phrases_become_rare(spark):
+    """Ten words in random order: every pair is frequent, hardly any triple is, so few different windows are left."""
+    words = random.Random(1).choices("abcdefghij", k=5_000)
+    rows = [("en", " ".join(words))]
+    texts = spark.createDataFrame(rows, "lang string, text string")
+    pairs = SimpleNamespace(value=phrases.frequent_keys(texts, 20))
+    longer = SimpleNamespace(value=phrases.frequent_keys(texts, 20, phrases._count_longer(pairs, 5)))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["lang", "text"])
+    (windows,) = phrases._count_windows(pairs, longer, 5)(iter([batch]))
+    assert sum(windows["n"].to_pylist()) == len(words)
+    assert windows.num_rows < 200
