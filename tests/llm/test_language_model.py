@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from banqueteer.llm import language_model as lm
@@ -56,6 +57,14 @@ def test_probabilities_of_all_words_sum_to_one(docs):
     assert np.bincount(codes).tolist() == outputs.kinds.tolist()
 
 
+def test_many_texts_are_split_like_one():
+    """Splitting texts together gives the words of each, with its end, whatever white space they hold."""
+    texts = [None, "", " \t\n", "A a\x0bA\x1c a", "  É b\x85c\u2003D ", "x", "\x0c y  z\r\n"]
+    words, word, text = lm._split(pa.array(texts))
+    words = lm._as_bytes(words)
+    assert [[words[i] for i in word[text == row]] for row in range(len(texts))] == [lm.words_of(t) for t in texts]
+
+
 def test_every_word_is_learned_from(docs):
     learned = docs.select("doc_id", "text")
     model = lm.learn_language_model(learned, frequent=10, classes=4)
