@@ -86,3 +86,13 @@ def test_batch_report_counts_rejected_rows_without_a_join(spark):
     assert {(r.batch_id, r.rows_read, r.rows_rejected, r.rows_classified, r.reason) for r in report.collect()} == {
         (1, 3, 2, 1, None), (2, 2, 0, 2, "null_required")}
     assert "LeftAnti" not in _plan(report)
+
+
+def test_hall_matching_shuffles_only_what_picks_a_request(spark):
+    # Copies that arrived together: the largest row counts, here by its event date, whatever columns are asked for.
+    copies = [{"request_id": 1, "event_date": dt.date(2026, 2, day), "pax": pax, "notes": "made up"} for day, pax in ((3, 10), (5, 5), (4, 30))]
+    requests = _requests(spark, [*copies, {"request_id": 2, "seating_style": None}])
+    found = quotes.latest_requests(requests, quotes.HALL_COLUMNS)
+    assert sorted(map(tuple, found.collect())) == [(1, "H1", "Theatre", 5), (2, "H1", None, 20)]
+    assert found.collect() == quotes.latest_requests(requests).select(*quotes.HALL_COLUMNS).collect()
+    assert "notes" not in _plan(found).split("Aggregate")[1].splitlines()[0]
