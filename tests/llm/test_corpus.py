@@ -144,6 +144,15 @@ def test_encoder_equals_the_library():
         assert np.frombuffer(code.encode(text), "<u4").tolist() == ids(text, 0)[:-1].tolist(), repr(text)
 
 
+def test_encoder_tokenises_a_word_once_whatever_mark_follows():
+    code, asked = tokens.Encoder(tokens.tokenizer_json()), []
+    model = code.model
+    code.model = type("Counting", (), {"tokenize": lambda _, unit: asked.append(unit) or model.tokenize(unit)})()
+    text = "Überall\nsind Häuser, Häuser. Häuser; sind!?\nÜberall\nÜberall 漢字, l'eau (5) 漢字."
+    assert np.frombuffer(code.encode(text), "<u4").tolist() == ids(text, 0)[:-1].tolist()
+    assert len(asked) == len(set(asked))
+
+
 def test_packing_places_every_token_once(docs):
     found = packing.pack_documents(docs, size=128).collect()
     texts = {r["doc_id"]: ids(r["text"], 2) for r in docs.collect()}
