@@ -80,3 +80,17 @@ def test_windows_end_where_phrases_become_rare(spark):
     (windows,) = phrases._count_windows(pairs, longer, 5)(iter([batch]))
     assert sum(windows["n"].to_pylist()) == len(words)
     assert windows.num_rows < 200
+
+
+def test_equal_windows_of_a_task_are_added_up(monkeypatch):
+    names = ["lang", "w0", "w1", "n"]
+
+    def windows(*rows: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
+
+    given = [windows(("en", "go", "on", 2), ("en", "go", None, 1), (None, "go", "on", 1)), windows(("en", "go", "on", 3), ("fr", "go", "on", 5))]
+    added = [tuple(r.values()) for b in phrases._added_up(iter(given)) for r in b.to_pylist()]
+    assert sorted(added, key=str) == sorted([("en", "go", "on", 5), ("en", "go", None, 1), (None, "go", "on", 1), ("fr", "go", "on", 5)], key=str)
+    monkeypatch.setattr(phrases, "_KEPT", 2)  # too little room: nothing is lost, equal windows may come twice
+    assert sum(r["n"] for b in phrases._added_up(iter(given * 3)) for r in b.to_pylist()) == 36
+    assert not list(phrases._added_up(iter([])))
